@@ -37,7 +37,6 @@ from courtline.schemas import (
 )
 from courtline.sources.scans import nan_free, schedule_scan, season_filter, typed
 
-PLAYER_CLEAN_COLUMNS = tuple(f[0] for f in PLAYER_BOX_FIELDS if f[0] != "season_type")
 TEAM_CLEAN_COLUMNS = tuple(f[0] for f in TEAM_BOX_FIELDS if f[0] != "season_type")
 
 # Drop reasons in the order they are tested.
@@ -110,9 +109,15 @@ def _keep(rows: DataFrame, rules, excluded: DataFrame | None) -> DataFrame:
     return rows
 
 
+# Clean player columns lead with the game and team keys, then the athlete.
+_PLAYER_KEY_ORDER = ("season", "game_id", "game_date", "team_id", "opponent_team_id")
+
+
 def _player_projection(df: DataFrame) -> DataFrame:
+    fields = {f[0]: f for f in PLAYER_BOX_FIELDS if f[0] != "season_type"}
+    order = list(_PLAYER_KEY_ORDER) + [n for n in fields if n not in _PLAYER_KEY_ORDER]
     return df.select(
-        *[typed(df, f[0], f[1]) for f in PLAYER_BOX_FIELDS if f[0] != "season_type"],
+        *[typed(df, n, fields[n][1]) for n in order],
         F.col("minutes").isNotNull().alias("played"),
     )
 
