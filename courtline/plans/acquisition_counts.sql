@@ -61,8 +61,7 @@ cp AS (
       AND athlete_id IS NOT NULL
 ),
 seq AS (
-    SELECT season, athlete_id, game_id, game_date, team_id,
-        lag(team_id) OVER w IS DISTINCT FROM team_id AS is_new_stint
+    SELECT *, lag(team_id) OVER w IS DISTINCT FROM team_id AS is_new_stint
     FROM cp WHERE played
     WINDOW w AS (PARTITION BY season, athlete_id ORDER BY game_date, game_id, team_id)
 ),
