@@ -68,16 +68,6 @@ def any_broken(rules: list[tuple[str, Column]]) -> Column:
     return out
 
 
-def broadcast_if_bounded(df: DataFrame, max_rows: int) -> DataFrame:
-    """``df`` marked for broadcast when it holds at most ``max_rows`` rows.
-
-    Runs one small counting job on ``df``. Beyond the bound the frame is
-    returned as is, so the join falls back to a shuffled join (which adaptive
-    execution may still turn into a broadcast at run time).
-    """
-    return F.broadcast(df) if df.count() <= max_rows else df
-
-
 def season_ordinal(order: list[Column], partition: str = "season") -> Column:
     """1, 2, ... within each ``partition`` in ``order``; rows are numbered, not ranked."""
     return F.row_number().over(Window.partitionBy(partition).orderBy(*order)).cast("long")

@@ -3,9 +3,10 @@
 The method is Dean Oliver's (Basketball on Paper): possessions estimated from
 both teams' box lines, team ratings per 100 possessions, and individual
 offensive and defensive ratings from season totals. ``EPS`` sits exactly where
-each formula has it, so 0/0 gives 0. Terms are returned as ordered
-(name, expression) stages so a caller can add them with ``withColumns`` in
-turn and audit any intermediate term.
+each formula has it, so 0/0 gives 0. Terms are returned as levels of
+(name, expression) stages: a term refers only to inputs and to terms of
+earlier levels, so a caller adds each level with one ``withColumns`` and can
+audit any intermediate term.
 """
 
 from __future__ import annotations
@@ -59,90 +60,95 @@ def game_possessions_expr() -> Column:
     return 0.5 * (own + other)
 
 
-def offense_stages() -> list[tuple[str, Column]]:
+def _terms(*pairs: tuple[str, str]) -> list[tuple[str, Column]]:
+    """(name, SQL expression) pairs as columns; one parse per term."""
+    return [(name, F.expr(text)) for name, text in pairs]
+
+
+# SQL text of the weights and the divisor guard, so the terms read as formulas.
+_E = repr(EPS)
+_FT = f"{FT_WEIGHT!r}D"
+_MISS = f"{MISSED_FG_WEIGHT!r}D"
+
+
+def offense_stages() -> list[list[tuple[str, Column]]]:
     """Offensive terms on season sums joined to team context.
 
     Needs mp, fg, fga, tp, ft, fta, orb, ast, tov, pts and the team_/opp_
     context columns; ``has_context`` is false for rows without context.
     """
-    return [
-        ("floor_share", div(c("mp"), c("team_mp") / 5 + EPS)),
-        ("q_on", 1.14 * div(c("team_ast") - c("ast"), c("team_fg") + EPS)),
-        ("q_off", div(
-            div(c("team_ast"), c("team_mp") + EPS) * c("mp") * 5 - c("ast"),
-            div(c("team_fg"), c("team_mp") + EPS) * c("mp") * 5 - c("fg") + EPS,
-        )),
-        ("q_raw", c("floor_share") * c("q_on") + c("q_off") * (1 - c("floor_share"))),
-        ("q_assist", F.when(~c("has_context"), F.lit(None).cast("double"))
-            .when(c("q_raw").isNull() | F.isnan("q_raw"), F.lit(0.0))
-            .otherwise(F.least(F.greatest(c("q_raw"), F.lit(0.0)), F.lit(1.3)))),
-        ("own_credit", 1 - 0.5 * div(c("pts") - c("ft"), 2 * c("fga") + EPS) * c("q_assist")),
-        ("mate_eff", div(
-            (c("team_pts") - c("team_ft")) - (c("pts") - c("ft")),
-            2 * (c("team_fga") - c("fga")) + EPS,
-        )),
-        ("ft_miss", sq(1 - div(c("ft"), c("fta") + EPS))),
-        ("team_sp", c("team_fg")
-            + (1 - sq(1 - div(c("team_ft"), c("team_fta") + EPS))) * c("team_fta") * FT_WEIGHT),
-        ("orb_pct", div(c("team_orb"), c("team_orb") + c("opp_drb") + EPS)),
-        ("play_pct", div(c("team_sp"), c("team_fga") + c("team_fta") * FT_WEIGHT + c("team_tov") + EPS)),
-        ("orb_w", div(
-            (1 - c("orb_pct")) * c("play_pct"),
-            (1 - c("orb_pct")) * c("play_pct") + c("orb_pct") * (1 - c("play_pct")) + EPS,
-        )),
-        ("keep", 1 - div(c("team_orb"), c("team_sp") + EPS) * c("orb_w") * c("play_pct")),
-        ("orb_part", c("orb") * c("orb_w") * c("play_pct")),
-        ("scoring", (c("fg") * c("own_credit") + 0.5 * c("mate_eff") * c("ast")
-            + (1 - c("ft_miss")) * FT_WEIGHT * c("fta")) * c("keep") + c("orb_part")),
-        ("poss", c("scoring") + (c("fga") - c("fg")) * (1 - MISSED_FG_WEIGHT * c("orb_pct"))
-            + c("ft_miss") * FT_WEIGHT * c("fta") + c("tov")),
-        ("pts_fg", 2 * (c("fg") + 0.5 * c("tp")) * c("own_credit")),
-        ("pts_ast", 2 * div(
-            c("team_fg") - c("fg") + 0.5 * (c("team_3p") - c("tp")),
-            c("team_fg") - c("fg") + EPS,
-        ) * 0.5 * c("mate_eff") * c("ast")),
-        ("produced", (c("pts_fg") + c("pts_ast") + c("ft")) * c("keep")
-            + c("orb_part") * div(c("team_pts"), c("team_sp") + EPS)),
-        ("off_rtg", 100 * div(c("produced"), c("poss") + EPS)),
-    ]
-
-
-def defense_stages() -> list[tuple[str, Column]]:
+    return [_terms(
+        ("floor_share", f"try_divide(mp, team_mp / 5 + {_E})"),
+        ("q_on", f"1.14D * try_divide(team_ast - ast, team_fg + {_E})"),
+        ("q_off", f"try_divide(try_divide(team_ast, team_mp + {_E}) * mp * 5 - ast, "
+                  f"try_divide(team_fg, team_mp + {_E}) * mp * 5 - fg + {_E})"),
+        ("mate_eff", f"try_divide((team_pts - team_ft) - (pts - ft), 2 * (team_fga - fga) + {_E})"),
+        ("ft_miss", f"pow(1 - try_divide(ft, fta + {_E}), 2)"),
+        ("team_sp", f"team_fg + (1 - pow(1 - try_divide(team_ft, team_fta + {_E}), 2)) * team_fta * {_FT}"),
+        ("orb_pct", f"try_divide(team_orb, team_orb + opp_drb + {_E})"),
+    ), _terms(
+        ("q_raw", "floor_share * q_on + q_off * (1 - floor_share)"),
+        ("play_pct", f"try_divide(team_sp, team_fga + team_fta * {_FT} + team_tov + {_E})"),
+    ), _terms(
+        ("q_assist", "CASE WHEN NOT has_context THEN CAST(NULL AS DOUBLE) "
+                     "WHEN q_raw IS NULL OR isnan(q_raw) THEN 0.0D "
+                     "ELSE least(greatest(q_raw, 0.0D), 1.3D) END"),
+        ("orb_w", f"try_divide((1 - orb_pct) * play_pct, "
+                  f"(1 - orb_pct) * play_pct + orb_pct * (1 - play_pct) + {_E})"),
+    ), _terms(
+        ("own_credit", f"1 - 0.5D * try_divide(pts - ft, 2 * fga + {_E}) * q_assist"),
+        ("keep", f"1 - try_divide(team_orb, team_sp + {_E}) * orb_w * play_pct"),
+        ("orb_part", "orb * orb_w * play_pct"),
+    ), _terms(
+        ("scoring", f"(fg * own_credit + 0.5D * mate_eff * ast + (1 - ft_miss) * {_FT} * fta) * keep "
+                    "+ orb_part"),
+        ("pts_fg", "2 * (fg + 0.5D * tp) * own_credit"),
+        ("pts_ast", f"2 * try_divide(team_fg - fg + 0.5D * (team_3p - tp), team_fg - fg + {_E}) "
+                    "* 0.5D * mate_eff * ast"),
+    ), _terms(
+        ("poss", f"scoring + (fga - fg) * (1 - {_MISS} * orb_pct) + ft_miss * {_FT} * fta + tov"),
+        ("produced", f"(pts_fg + pts_ast + ft) * keep + orb_part * try_divide(team_pts, team_sp + {_E})"),
+    ), _terms(
+        ("off_rtg", f"100 * try_divide(produced, poss + {_E})"),
+    )]
+
+
+def defense_stages() -> list[list[tuple[str, Column]]]:
     """Defensive terms: the team's defensive rating moved 20% toward the
     rating implied by the player's share of stops."""
-    return [
-        ("opp_orb_pct", div(c("opp_orb"), c("opp_orb") + c("team_drb") + EPS)),
-        ("opp_fg_pct", div(c("opp_fg"), c("opp_fga") + EPS)),
-        ("miss_w", div(
-            c("opp_fg_pct") * (1 - c("opp_orb_pct")),
-            c("opp_fg_pct") * (1 - c("opp_orb_pct")) + (1 - c("opp_fg_pct")) * c("opp_orb_pct") + EPS,
-        )),
-        ("secured", 1 - MISSED_FG_WEIGHT * c("opp_orb_pct")),
-        ("opp_ft_miss", sq(1 - div(c("opp_ft"), c("opp_fta") + EPS))),
-        ("stops_own", c("stl") + c("blk") * c("miss_w") * c("secured") + c("drb") * (1 - c("miss_w"))),
-        ("stop_rate", div(c("opp_fga") - c("opp_fg") - c("team_blk"), c("team_mp") + EPS)
-            * c("miss_w") * c("secured")
-            + div(c("opp_tov") - c("team_stl"), c("team_mp") + EPS)),
-        ("stops_shared", c("stop_rate") * c("mp")
-            + div(c("pf"), c("team_pf") + EPS) * FT_WEIGHT * c("opp_fta") * c("opp_ft_miss")),
-        ("stop_pct", div(
-            (c("stops_own") + c("stops_shared")) * c("team_mp"),
-            c("team_poss") * c("mp") + EPS,
-        )),
-        ("team_def", 100 * div(c("opp_pts"), c("team_poss") + EPS)),
-        ("opp_pts_sp", div(
-            c("opp_pts"),
-            c("opp_fg") + (1 - c("opp_ft_miss")) * c("opp_fta") * FT_WEIGHT + EPS,
-        )),
-        ("def_rtg", c("team_def")
-            + 0.2 * (100 * c("opp_pts_sp") * (1 - c("stop_pct")) - c("team_def"))),
-    ]
-
-
-def rate_stages() -> list[tuple[str, Column]]:
+    return [_terms(
+        ("opp_orb_pct", f"try_divide(opp_orb, opp_orb + team_drb + {_E})"),
+        ("opp_fg_pct", f"try_divide(opp_fg, opp_fga + {_E})"),
+        ("opp_ft_miss", f"pow(1 - try_divide(opp_ft, opp_fta + {_E}), 2)"),
+        ("team_def", f"100 * try_divide(opp_pts, team_poss + {_E})"),
+    ), _terms(
+        ("miss_w", f"try_divide(opp_fg_pct * (1 - opp_orb_pct), "
+                   f"opp_fg_pct * (1 - opp_orb_pct) + (1 - opp_fg_pct) * opp_orb_pct + {_E})"),
+        ("secured", f"1 - {_MISS} * opp_orb_pct"),
+        ("opp_pts_sp", f"try_divide(opp_pts, opp_fg + (1 - opp_ft_miss) * opp_fta * {_FT} + {_E})"),
+    ), _terms(
+        ("stops_own", "stl + blk * miss_w * secured + drb * (1 - miss_w)"),
+        ("stop_rate", f"try_divide(opp_fga - opp_fg - team_blk, team_mp + {_E}) * miss_w * secured "
+                      f"+ try_divide(opp_tov - team_stl, team_mp + {_E})"),
+    ), _terms(
+        ("stops_shared", f"stop_rate * mp + try_divide(pf, team_pf + {_E}) * {_FT} * opp_fta * opp_ft_miss"),
+    ), _terms(
+        ("stop_pct", f"try_divide((stops_own + stops_shared) * team_mp, team_poss * mp + {_E})"),
+    ), _terms(
+        ("def_rtg", "team_def + 0.2D * (100 * opp_pts_sp * (1 - stop_pct) - team_def)"),
+    )]
+
+
+def rate_stages() -> list[list[tuple[str, Column]]]:
     """Net rating, true-shooting fraction and minutes per game."""
-    return [
-        ("net_rtg", c("off_rtg") - c("def_rtg")),
-        ("ts_pct", div(c("pts"), 2 * (c("fga") + TS_FT_WEIGHT * c("fta")) + EPS)),
-        ("min_per_game", div(c("mp"), c("gp") + EPS)),
-    ]
+    return [_terms(
+        ("net_rtg", "off_rtg - def_rtg"),
+        ("ts_pct", f"try_divide(pts, 2 * (fga + {TS_FT_WEIGHT!r}D * fta) + {_E})"),
+        ("min_per_game", f"try_divide(mp, gp + {_E})"),
+    )]
+
+
+def merged_levels(*groups: list[list[tuple[str, Column]]]) -> list[list[tuple[str, Column]]]:
+    """Independent level lists merged level by level, so they share projections."""
+    depth = max(len(g) for g in groups)
+    return [[stage for g in groups if i < len(g) for stage in g[i]] for i in range(depth)]

@@ -8,8 +8,10 @@ before any rule runs.
 
 Plan shape. The row rules are filters on the scan, so they are evaluated
 before any shuffle and the season-type and team-id filters are pushed into
-the Parquet reader. The non-counting games are a small key set joined by
-broadcast behind a checked row count. Only then are rows shuffled to remove
+the Parquet reader. The non-counting games are a small key set (a few games
+per season); the join carries no hint, so the planner broadcasts it from
+its estimated size and adaptive execution re-checks the measured size,
+keeping a shuffled join when it is large. Only then are rows shuffled to remove
 exact repeats; player rows are hash-partitioned by (season, athlete_id) and
 team rows by (season, game_id), which are the keys of the stint window and
 of the opponent pairing, so those later operators need no further exchange.
@@ -25,9 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from courtline.functions.columns import broadcast_if_bounded
 from courtline.schemas import (
-    BROADCAST_MAX_ROWS,
     NON_COUNTING_TYPE_IDS,
     PLAYER_BOX_FIELDS,
     REAL_TEAM_MAX,
@@ -104,7 +104,7 @@ def _keep(rows: DataFrame, rules, excluded: DataFrame | None) -> DataFrame:
         if name != "non_counting_game":
             rows = rows.where(~F.coalesce(bad, F.lit(False)))
     if excluded is not None:
-        rows = rows.join(broadcast_if_bounded(excluded, BROADCAST_MAX_ROWS),
+        rows = rows.join(excluded,
                          ["season", "game_id"], "left_anti")
     return rows
 
@@ -183,7 +183,7 @@ def _tallies(rows: DataFrame, rules, excluded: DataFrame | None, clean: DataFram
              table_name: str) -> DataFrame:
     if excluded is not None:
         marked = excluded.withColumn("__non_counting", F.lit(True))
-        rows = rows.join(broadcast_if_bounded(marked, BROADCAST_MAX_ROWS),
+        rows = rows.join(marked,
                          ["season", "game_id"], "left")
         flag = F.coalesce(F.col("__non_counting"), F.lit(False))
     else:

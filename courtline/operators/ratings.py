@@ -9,8 +9,8 @@ the self-join adds no exchange.
 Player side. Played rows are summed per (season, athlete_id, team_id), or per
 stint, on the clean box's (season, athlete_id) partitioning, then joined to
 one row of team context per (season, team_id). That context holds at most
-30 rows per season (team ids are bounded by cleaning); it is broadcast behind
-a checked row count. Ratings come from season sums, never per-game averages.
+30 rows per season (team ids are bounded by cleaning); adaptive execution
+broadcasts it once its measured size is under the broadcast threshold. Ratings come from season sums, never per-game averages.
 """
 
 from __future__ import annotations
@@ -18,14 +18,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from courtline.functions.columns import broadcast_if_bounded, first_by_game, sum0
+from courtline.functions.columns import first_by_game, sum0
 from courtline.functions.formulas import (
     defense_stages,
     game_possessions_expr,
+    merged_levels,
     offense_stages,
     rate_stages,
 )
-from courtline.schemas import BROADCAST_MAX_ROWS, EPS
+from courtline.schemas import EPS
 
 # Short names of the team stats a pairing carries, from both sides.
 _PAIR_STATS = {
@@ -195,9 +196,10 @@ def player_totals(played_rows: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
-def _staged(df: DataFrame, stages: list[tuple[str, Column]]) -> DataFrame:
-    for name, expr in stages:
-        df = df.withColumn(name, expr)
+def _staged(df: DataFrame, levels: list[list[tuple[str, Column]]]) -> DataFrame:
+    """Adds each level of terms with one projection."""
+    for level in levels:
+        df = df.withColumns(dict(level))
     return df
 
 
@@ -207,14 +209,18 @@ def rated_players(totals: DataFrame, context: DataFrame) -> DataFrame:
     Without context every rating term is null. Each term is a named column,
     so the audit views can select intermediate terms.
     """
-    ctx = broadcast_if_bounded(context.withColumn("has_context", F.lit(True)), BROADCAST_MAX_ROWS)
+    # The context holds at most 30 rows per season. No hint is given: adaptive
+    # execution measures the materialized context and broadcasts it when it is
+    # under the session's broadcast threshold, else keeps the shuffled join.
+    ctx = context.withColumn("has_context", F.lit(True))
     joined = totals.join(ctx, ["season", "team_id"], "left").withColumn(
         "has_context", F.coalesce("has_context", F.lit(False))
     )
-    rated = _staged(joined, offense_stages() + defense_stages())
+    rated = _staged(joined, merged_levels(offense_stages(), defense_stages()))
     no_ctx = ~F.col("has_context")
-    for name in ("q_assist", "poss", "off_rtg", "def_rtg"):
-        rated = rated.withColumn(name, F.when(no_ctx, F.lit(None).cast("double")).otherwise(F.col(name)))
+    rated = rated.withColumns({
+        name: F.when(no_ctx, F.lit(None).cast("double")).otherwise(F.col(name))
+        for name in ("q_assist", "poss", "off_rtg", "def_rtg")})
     return _staged(rated, rate_stages())
 
 

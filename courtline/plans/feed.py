@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtline.operators import cleaning, notes, publish, quality, ratings, stints, validation
+from courtline.schemas import BROADCAST_THRESHOLD_BYTES
 from courtline.sources import scans
 from courtline.sources.audit import source_audit
 from courtline.sources.scans import RawTables
@@ -30,11 +31,15 @@ def tune_session(spark: SparkSession) -> None:
     The row rules put dozens of predicates over aliased columns into one
     plan, and inferring constraints over them grows without bound in the
     optimizer, so constraint propagation is turned off. Adaptive execution
-    stays on, so joins and partition counts are re-planned from run-time sizes.
+    stays on, so joins and partition counts are re-planned from run-time sizes;
+    a join side is broadcast only when its measured size is under the
+    threshold, so small key sets and team context are broadcast and anything
+    larger keeps a shuffled join.
     """
     spark.conf.set("spark.sql.constraintPropagation.enabled", "false")
     spark.conf.set("spark.sql.adaptive.enabled", "true")
     spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
+    spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", str(BROADCAST_THRESHOLD_BYTES))
 
 
 def checkpoint_dir(spark: SparkSession) -> str | None:

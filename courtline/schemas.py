@@ -112,8 +112,8 @@ INPUT_KINDS = ("player_box", "team_box", "schedule", "player_core")
 # Smallest plausible size of a landing file, in bytes.
 MIN_INPUT_BYTES = 10_000
 
-# Upper bound on the rows of a derived key set that a join may broadcast.
-BROADCAST_MAX_ROWS = 2_000_000
+# Largest measured join side, in bytes, that adaptive execution may broadcast.
+BROADCAST_THRESHOLD_BYTES = 64 * 1024 * 1024
 
 
 def struct_of(fields) -> T.StructType:
