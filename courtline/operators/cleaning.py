@@ -81,28 +81,55 @@ def _prepared(raw: DataFrame, seasons: Iterable[int] | None, athlete: bool) -> D
     return rows
 
 
+# Each rule pairs the condition that keeps a row with its drop reason. A
+# missing season type or team id does not keep a row. Keep conditions are
+# plain comparisons, so the reader can push them into the Parquet scan.
+def _regular() -> Column:
+    return F.col("season_type") == SEASON_TYPE_REGULAR
+
+
+def _player_keeps() -> list[tuple[str, Column]]:
+    return [
+        ("non_regular_season", _regular()),
+        ("exhibition_team", _real("team_id")),
+        ("null_athlete_id", F.col("athlete_id").isNotNull()),
+    ]
+
+
+def _team_keeps() -> list[tuple[str, Column]]:
+    return [
+        ("non_regular_season", _regular()),
+        ("exhibition_team", _real("team_id") & _real("opponent_team_id")),
+    ]
+
+
+def _dropped(keep: Column) -> Column:
+    return ~F.coalesce(keep, F.lit(False))
+
+
 def _player_rules(non_counting: Column) -> list[tuple[str, Column]]:
+    keeps = dict(_player_keeps())
     return [
-        ("non_regular_season", F.col("season_type") != SEASON_TYPE_REGULAR),
+        ("non_regular_season", _dropped(keeps["non_regular_season"])),
         ("non_counting_game", non_counting),
-        ("exhibition_team", ~_real("team_id")),
-        ("null_athlete_id", F.col("athlete_id").isNull()),
+        ("exhibition_team", _dropped(keeps["exhibition_team"])),
+        ("null_athlete_id", _dropped(keeps["null_athlete_id"])),
     ]
 
 
 def _team_rules(non_counting: Column) -> list[tuple[str, Column]]:
+    keeps = dict(_team_keeps())
     return [
-        ("non_regular_season", F.col("season_type") != SEASON_TYPE_REGULAR),
+        ("non_regular_season", _dropped(keeps["non_regular_season"])),
         ("non_counting_game", non_counting),
-        ("exhibition_team", ~(_real("team_id") & _real("opponent_team_id"))),
+        ("exhibition_team", _dropped(keeps["exhibition_team"])),
     ]
 
 
-def _keep(rows: DataFrame, rules, excluded: DataFrame | None) -> DataFrame:
-    """Rows no rule drops; the non-counting rule is a broadcast anti join."""
-    for name, bad in rules:
-        if name != "non_counting_game":
-            rows = rows.where(~F.coalesce(bad, F.lit(False)))
+def _keep(rows: DataFrame, keeps, excluded: DataFrame | None) -> DataFrame:
+    """Rows no rule drops; the non-counting rule is an anti join."""
+    for _, keep in keeps:
+        rows = rows.where(keep)
     if excluded is not None:
         rows = rows.join(excluded,
                          ["season", "game_id"], "left_anti")
@@ -151,7 +178,7 @@ def clean_player_box(spark: SparkSession, raw_player: DataFrame, schedules: Data
     """
     excluded = non_counting_games(spark, schedules, seasons) if schedules is not None else None
     rows = _prepared(raw_player, seasons, athlete=True)
-    kept = _keep(rows, _player_rules(F.lit(False)), excluded)
+    kept = _keep(rows, _player_keeps(), excluded)
     kept = kept.repartition("season", "athlete_id").dropDuplicates()
     return _player_projection(kept)
 
@@ -167,7 +194,7 @@ def clean_team_box(spark: SparkSession, raw_team: DataFrame, schedules: DataFram
     """
     excluded = non_counting_games(spark, schedules, seasons) if schedules is not None else None
     rows = _prepared(raw_team, seasons, athlete=False)
-    kept = _keep(rows, _team_rules(F.lit(False)), excluded)
+    kept = _keep(rows, _team_keeps(), excluded)
     kept = kept.repartition("season", "game_id").dropDuplicates()
     return _team_projection(kept)
 

@@ -71,10 +71,12 @@ class Feed:
         """Persist a shared frame; checkpoint a small, reused one when a folder is set."""
         if not self.persist:
             return df
-        if reliable and checkpoint_dir(self.spark):
-            return df.checkpoint(eager=True)
         kept = df.persist(StorageLevel.MEMORY_AND_DISK)
         self._kept.append(kept)
+        if reliable and checkpoint_dir(self.spark):
+            # Persisted first, so the checkpoint writes what one evaluation
+            # computed instead of evaluating the frame a second time.
+            return kept.checkpoint(eager=True)
         return kept
 
     def release(self) -> None:

@@ -25,7 +25,10 @@ DEFAULT_PROVIDER = "feed"
 
 
 def _feed(spark: SparkSession, folder: str) -> Feed:
-    return Feed.load(spark, folder)
+    # Shared frames (clean facts, the opponent pairing, stints, ratings, notes)
+    # feed many outputs of one query; persisting them computes each once
+    # instead of re-scanning the raw tables for every consumer.
+    return Feed.load(spark, folder, persist=True)
 
 
 def output_root(spark: SparkSession, label: str) -> str:
