@@ -24,11 +24,22 @@ DEFAULT_AS_OF = "2026-08-16"
 DEFAULT_PROVIDER = "feed"
 
 
+# The feed of the most recent named query, whose cached frames are released
+# when the next named query builds its own.
+_LAST: list[Feed] = []
+
+
 def _feed(spark: SparkSession, folder: str) -> Feed:
     # Shared frames (clean facts, the opponent pairing, stints, ratings, notes)
     # feed many outputs of one query; persisting them computes each once
-    # instead of re-scanning the raw tables for every consumer.
-    return Feed.load(spark, folder, persist=True)
+    # instead of re-scanning the raw tables for every consumer. Only one
+    # query's frames stay cached: a released frame is still correct, as it is
+    # recomputed from its lineage or read from its checkpoint.
+    while _LAST:
+        _LAST.pop().release()
+    feed = Feed.load(spark, folder, persist=True)
+    _LAST.append(feed)
+    return feed
 
 
 def output_root(spark: SparkSession, label: str) -> str:
