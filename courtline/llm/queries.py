@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtline.llm.byte_bpe import encode_and_decode, read_ranks
+from courtline.llm.line_quality import apply_line_rules
+from courtline.llm.neighbours import nearest_neighbours
 from courtline.llm.packing import packed_documents
 from courtline.llm.unigram_counts import count_tokens, read_pieces
 
@@ -46,3 +48,15 @@ def unigram_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Words and unigram tokens of all texts."""
     pieces = read_pieces(tokenizer_file("piece_bpe_32k.model"))
     return count_tokens(table(spark, folder, "documents"), pieces)
+
+
+def line_quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Measures of all documents and whether the quality rules keep them."""
+    return apply_line_rules(table(spark, folder, "documents")).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "left_share"
+    )
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest vectors to every fiftieth one, searched among all."""
+    return nearest_neighbours(table(spark, folder, "embeddings"), "vec_id % 50 = 0", k=5)
