@@ -16,6 +16,8 @@ from courtline.llm.byte_bpe import encode_and_decode, read_ranks
 from courtline.llm.line_quality import apply_line_rules
 from courtline.llm.neighbours import nearest_neighbours
 from courtline.llm.packing import packed_documents
+from courtline.llm.repeats import without_repeats
+from courtline.llm.shingle_join import similar_documents
 from courtline.llm.unigram_counts import count_tokens, read_pieces
 
 
@@ -60,3 +62,17 @@ def line_quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The five nearest vectors to every fiftieth one, searched among all."""
     return nearest_neighbours(table(spark, folder, "embeddings"), "vec_id % 50 = 0", k=5)
+
+
+def text_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What stays of every text once strings of 200 bytes that occur elsewhere are removed."""
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span["stop"] - span["start"])
+    return without_repeats(table(spark, folder, "documents"), length=200).select(
+        "doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents linked by 85 % similarity of their four-word shingles."""
+    return similar_documents(table(spark, folder, "documents"), words=4, percent=85)
