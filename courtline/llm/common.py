@@ -10,8 +10,11 @@ from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 BATCH_BYTES = 8 << 20
+#: Most keys that are sent to every executor: 16 MB of numbers.
+BROADCAST_KEYS = 1_000_000
 
 _shipped: set[str] = set()
 
@@ -55,6 +58,32 @@ def written(frame: DataFrame) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+class Scratch:
+    """Tables in a new shared folder that last until the result is written."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self.spark, self.folder, self.tables = spark, shared_folder(spark), 0
+
+    def table(self, frame: DataFrame) -> DataFrame:
+        """The frame, computed once and read back."""
+        self.tables += 1
+        path = f"{self.folder}/{self.tables}"
+        frame.write.parquet(path)
+        return self.spark.read.schema(frame.schema).parquet(path)
+
+    def finish(self, result: DataFrame) -> DataFrame:
+        """Write the result to a folder of its own and delete this object's tables."""
+        result = written(result)
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.folder)
+        path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
+        return result
+
+
+def small_enough(keys: DataFrame) -> DataFrame:
+    """The keys, marked for broadcast if a count shows that they are few; otherwise Spark picks the join."""
+    return F.broadcast(keys) if keys.count() <= BROADCAST_KEYS else keys
+
+
 def map_batches(
     frame: DataFrame,
     rows: Callable[[Iterator[tuple]], Iterable[tuple]],

@@ -13,11 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtline.llm.byte_bpe import encode_and_decode, read_ranks
+from courtline.llm.language_model import score_texts
+from courtline.llm.licenses import find_licenses
 from courtline.llm.line_quality import apply_line_rules
 from courtline.llm.neighbours import nearest_neighbours
 from courtline.llm.packing import packed_documents
 from courtline.llm.repeats import without_repeats
 from courtline.llm.shingle_join import similar_documents
+from courtline.llm.toxicity import learn_lexicon, score_toxicity
 from courtline.llm.unigram_counts import count_tokens, read_pieces
 
 
@@ -29,10 +32,14 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def sequences(docs: DataFrame) -> DataFrame:
+    """Documents packed into sequences of at most 2048 tokens of the word-level vocabulary."""
+    return packed_documents(docs, Path(tokenizer_file("word_bpe_49k.json")).read_text(), capacity=2048)
+
+
 def best_fit_packing(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document goes in sequences of at most 2048 tokens."""
-    definition = Path(tokenizer_file("word_bpe_49k.json")).read_text()
-    return packed_documents(table(spark, folder, "documents"), definition, capacity=2048)
+    return sequences(table(spark, folder, "documents"))
 
 
 def byte_encoding_digests(spark: SparkSession, folder: str) -> DataFrame:
@@ -76,3 +83,27 @@ def text_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents linked by 85 % similarity of their four-word shingles."""
     return similar_documents(table(spark, folder, "documents"), words=4, percent=85)
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of all texts, learned from labels outside the held-out fifth of ids."""
+    docs = table(spark, folder, "documents")
+    fold = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5
+    lexicon = learn_lexicon(docs, table(spark, folder, "labels").where(fold != 0))
+    return score_toxicity(docs.select("doc_id", "text"), *lexicon).select(
+        "doc_id", (fold == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
+    )
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probabilities of all texts, learned outside the held-out seventh of ids."""
+    fold = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7
+    scores = score_texts(table(spark, folder, "documents"), F.coalesce(fold != 2, F.lit(True)))
+    return scores.select(
+        "doc_id", (fold == 2).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )
+
+
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """License notices in all texts."""
+    return find_licenses(table(spark, folder, "documents"))

@@ -10,7 +10,7 @@ minimum. Suffixes that have none by then share at least that many bytes.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from hashlib import md5
 from itertools import groupby
 from operator import itemgetter
@@ -20,7 +20,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from courtline.llm.common import map_batches, written
+from courtline.llm.common import Scratch, map_batches, small_enough
 
 #: Bytes of a string that can be an anchor.
 ANCHOR = 32
@@ -211,15 +211,17 @@ def repeated_spans(docs: DataFrame, length: int = 200, text_col: str = "text") -
                     yield key, run["anchor"], run["first"], data[run["first"] : run["last"] + length], run["copies"]
             before = key
 
-    found = written(map_batches(texts, filed, "key binary, anchor long, first int, last int, times int"))
+    scratch = Scratch(docs.sparkSession)
+    found = scratch.table(map_batches(texts, filed, "key binary, anchor long, first int, last int, times int"))
     repeated = found.groupBy("anchor").agg(F.sum("times").alias("n")).where("n > 1").select("anchor")
-    near = (
+    near = scratch.table(
         found.join(repeated, "anchor")
         .groupBy("key", "anchor", "first", "last").agg(F.count("*").alias("copies"))
         .groupBy("key").agg(F.collect_list(F.struct("anchor", "first", "last", "copies")).alias("near"))
     )
-    pieces = written(
-        map_batches(texts.join(near, "key"), cut, "key binary, anchor long, first int, piece binary, copies long")
+    holders = texts.join(small_enough(near.select("key")), "key", "semi")
+    pieces = scratch.table(
+        map_batches(holders.join(near, "key"), cut, "key binary, anchor long, first int, piece binary, copies long")
     )
     distinct = pieces.groupBy("anchor", "piece").agg(F.sum("copies").alias("copies"))
     spans = map_batches(
@@ -227,7 +229,7 @@ def repeated_spans(docs: DataFrame, length: int = 200, text_col: str = "text") -
         lambda rows: search_blocks(rows, length),
         "anchor long, digest binary, inside array<struct<start:int,stop:int>>",
     )
-    return (
+    return scratch.finish(
         pieces.select("key", "anchor", "first", F.unhex(F.md5("piece")).alias("digest"))
         .join(spans, ["anchor", "digest"])
         .select("key", "first", F.explode("inside").alias("span"))
@@ -249,25 +251,31 @@ def joined_spans(spans: list[dict] | None) -> list[tuple[int, int]]:
     return whole
 
 
-def without_repeats(docs: DataFrame, length: int = 200, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Every row's id and its bytes outside repeated spans.
+def without_repeats(
+    docs: DataFrame, length: int = 200, text_col: str = "text", others: Sequence[str] = ("doc_id",)
+) -> DataFrame:
+    """Every row's bytes outside repeated spans.
 
-    Returns the id column, ``n_bytes``, ``spans`` (in order, apart from each other) and
-    ``kept`` (binary; a cut can fall inside a character). All copies of a repeated
-    string go, the first one too. A null text counts as empty.
+    Returns the ``others`` columns, ``n_bytes``, ``spans`` (in order, apart from each
+    other) and ``kept`` (binary; a cut can fall inside a character). All copies of a
+    repeated string go, the first one too. A null text counts as empty.
     """
 
     def kept(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for doc_id, text, found in rows:
+        for *carried, text, found in rows:
             data, spans = (text or "").encode(), joined_spans(found)
             stops = [0, *(stop for _, stop in spans)]
             starts = [*(start for start, _ in spans), len(data)]
-            yield doc_id, len(data), spans, b"".join(data[a:b] for a, b in zip(stops, starts, strict=True))
-
-    found = repeated_spans(docs, length, text_col)
-    keyed = docs.select(id_col, text_col, text_key(text_col).alias("_key"))
-    rows = keyed.join(found, F.col("_key") == F.col("key"), "left").select(id_col, text_col, "spans")
-    kind = docs.schema[id_col].dataType.simpleString()
+            yield *carried, len(data), spans, b"".join(data[a:b] for a, b in zip(stops, starts, strict=True))
+
+    found = repeated_spans(docs, length, text_col).withColumnsRenamed({"key": "_key", "spans": "_spans"})
+    keys = small_enough(found.select("_key"))
+    keyed = docs.select(*others, F.col(text_col).alias("_text"), text_key(text_col).alias("_key"))
+    # Only texts with repeats have to move to their spans.
+    touched = keyed.join(keys, "_key", "semi").join(found, "_key").select(*others, "_text", "_spans")
+    clean = keyed.join(keys, "_key", "anti")
+    rows = touched.unionAll(clean.select(*others, "_text", F.lit(None).cast(found.schema["_spans"].dataType)))
+    schema = ", ".join(f"`{name}` {docs.schema[name].dataType.simpleString()}" for name in others)
     return map_batches(
-        rows, kept, f"`{id_col}` {kind}, n_bytes long, spans array<struct<start:int,stop:int>>, kept binary"
+        rows, kept, f"{schema}, n_bytes long, spans array<struct<start:int,stop:int>>, kept binary"
     )

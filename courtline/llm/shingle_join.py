@@ -20,18 +20,18 @@ from itertools import groupby
 from operator import itemgetter
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from courtline.llm.common import map_batches, written
+from courtline.llm.common import Scratch, map_batches, small_enough
 
 #: Groups that shingles are hashed into: the dimensions of the R-tree.
 GROUPS = 32
 #: Documents in a leaf of the R-tree.
 LEAF = 32
-#: Smallest shingles per document by which families are found first.
-FIRST = 4
-#: A shingle in more than this share of all documents' prefixes comes last in the order.
+#: Smallest shingles per document that tell which ones are frequent, and how many of them find families.
+SMALLEST, FIRST = 16, 4
+#: A shingle among the smallest of more than this share of all documents comes last in the order.
 FREQUENT = 0.001
 
 _rng = np.random.default_rng(11)
@@ -128,7 +128,10 @@ def components(links: DataFrame) -> DataFrame:
     ones, until the links are stars. Rounds grow with the logarithm of a component's
     size, and nothing gathers a whole component.
     """
-    edges = written(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+    scratch = Scratch(links.sparkSession)
+    edges = scratch.table(
+        links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    )
     state = None
     while True:
         both = edges.union(edges.select("b", "a"))
@@ -136,13 +139,13 @@ def components(links: DataFrame) -> DataFrame:
         large = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
         least = large.groupBy("a").agg(F.min("b").alias("m"))
         small = large.join(least, "a").where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))
-        edges = written(small.union(least.select("a", F.col("m").alias("b"))).distinct())
+        edges = scratch.table(small.union(least.select("a", F.col("m").alias("b"))).distinct())
         new = tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
         if new == state:
             break
         state = new
-    return edges.select(F.col("a").alias("id"), F.col("b").alias("component")).union(
-        edges.select("b", "b").distinct()
+    return scratch.finish(
+        edges.select(F.col("a").alias("id"), F.col("b").alias("component")).union(edges.select("b", "b").distinct())
     )
 
 
@@ -169,68 +172,76 @@ def similar_documents(
     their own texts' links. Ids are whole numbers.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    scratch = Scratch(docs.sparkSession)
 
     def described(rows: Iterator[tuple]) -> Iterator[tuple]:
         for doc_id, text in rows:
             found = shingles(text, words)
-            prefix = found[: prefix_length(len(found), percent)].view(np.int64) if len(found) else found.view(np.int64)
-            yield doc_id, len(found), md5(found.tobytes()).digest() if len(found) else None, prefix
+            key = md5(found.tobytes()).digest() if len(found) else None
+            yield doc_id, len(found), key, found[:SMALLEST].view(np.int64)
 
-    described_docs = written(map_batches(texts, described, "id long, n int, class binary, prefix array<long>"))
-    classes = described_docs.where("n > 0").groupBy("class").agg(F.min("id").alias("id"), F.first("prefix").alias("prefix"))
-    tokens = written(classes.select("id", F.posexplode("prefix").alias("place", "token")))
-    counted = written(tokens.groupBy("token").agg(F.count("*").alias("n"), F.min("id").alias("center")).where("n > 1"))
+    all_docs = scratch.table(map_batches(texts, described, "id long, n int, class binary, smallest array<long>"))
+    # One id stands for each class of equal sets.
+    classes = scratch.table(
+        all_docs.where("n > 0").groupBy("class").agg(F.min("id").alias("id"), F.first("smallest").alias("smallest"))
+    )
+    tokens = classes.select("id", F.posexplode("smallest").alias("place", "token"))
+    counted = scratch.table(tokens.groupBy("token").agg(F.count("*").alias("n"), F.min("id").alias("center")).where("n > 1"))
+    # Each document has few of these, so few of them can pass a fixed share of all documents.
     limit = max(20, int(FREQUENT * classes.count()))
-    # Each document has few prefix shingles, so few of them can pass a fixed share of all documents.
-    frequent = np.sort(np.array([row.token for row in counted.where(F.col("n") > limit).select("token").collect()], np.int64))
-    common = docs.sparkSession.sparkContext.broadcast(frequent)
+    frequent = counted.where(F.col("n") > limit).select("token").collect()
+    common = docs.sparkSession.sparkContext.broadcast(np.array([row.token for row in frequent], np.int64))
 
-    def ordered(rows: Iterator[tuple]) -> Iterator[tuple]:
-        """The set, its group counts, and its prefix with frequent shingles last."""
+    def whole(rows: Iterator[tuple]) -> Iterator[tuple]:
         for doc_id, text in rows:
-            found = shingles(text, words).view(np.int64)
-            late = np.isin(found, common.value)
-            prefix = np.concatenate((found[~late], found[late]))[: prefix_length(len(found), percent)]
-            counts = np.bincount(found & (GROUPS - 1), minlength=GROUPS).astype("<u4").tobytes()
-            yield doc_id, len(found), counts, prefix, (found >> 20).astype(np.int32)
-
-    # A document can only have links if a shingle of its prefix, in the first order, is shared.
-    sharing = tokens.join(counted, "token").select("id").distinct()
-    sets = written(map_batches(
-        texts.join(sharing, "id").dropDuplicates(["id"]), ordered,
-        "id long, n int, counts binary, prefix array<long>, set array<int>",
-    ))
+            yield doc_id, (shingles(text, words) >> np.uint64(32)).astype(np.uint32).view(np.int32)
+
+    def checked(pairs: DataFrame) -> DataFrame:
+        """The pairs that are similar by their whole sets, whose hashes are cut to 32 bits here."""
+        ids = scratch.table(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct())
+        chosen = texts.join(small_enough(ids), "id").dropDuplicates(["id"])
+        return scratch.table(verified(pairs, scratch.table(map_batches(chosen, whole, "id long, set array<int>")), percent))
 
-    first = tokens.where(F.col("place") < FIRST).join(counted, "token")
-    near = first.where("id <> center").select(F.col("id").alias("a"), F.col("center").alias("b")).distinct()
-    links = written(verified(near, sets, percent))
+    near = tokens.where(F.col("place") < FIRST).join(counted, "token").where("id <> center")
+    links = checked(scratch.table(near.select(F.col("id").alias("a"), F.col("center").alias("b")).distinct()))
     family = components(links)
 
-    members = sets.join(family, "id", "left").select(
-        "id", "n", "counts", F.coalesce("component", "id").alias("family"), F.explode("prefix").alias("token")
+    def ordered(rows: Iterator[tuple]) -> Iterator[tuple]:
+        """The group counts, and the prefix of the set with frequent shingles last."""
+        for doc_id, text in rows:
+            found = shingles(text, words).view(np.int64)
+            if len(found):
+                late = np.isin(found, common.value)
+                prefix = np.concatenate((found[~late], found[late]))[: prefix_length(len(found), percent)]
+                counts = np.bincount(found & (GROUPS - 1), minlength=GROUPS).astype("<u4").tobytes()
+                yield doc_id, len(found), counts, prefix
+
+    points = scratch.table(
+        map_batches(texts, ordered, "id long, n int, counts binary, prefix array<long>")
+        .join(classes.select("id"), "id", "semi")
+        .join(family, "id", "left").withColumn("family", F.coalesce("component", "id")).drop("component")
     )
-    mixed = (
-        members.groupBy("token").agg(F.min("family").alias("low"), F.max("family").alias("high"))
-        .where("low <> high").select("token")
+    in_group = Window.partitionBy("token")
+    meeting = scratch.table(
+        points.select("id", "family", F.explode("prefix").alias("token"))
+        .withColumn("low", F.min("family").over(in_group)).withColumn("high", F.max("family").over(in_group))
+        .where("low <> high").select("token", "id")
     )
 
     def paired(rows: Iterator[tuple]) -> Iterator[tuple]:
         for _, group in groupby(rows, key=itemgetter(0)):
             _, ids, sizes, counts, families = zip(*group, strict=True)
-            points = np.frombuffer(b"".join(counts), "<u4").reshape(-1, GROUPS)
-            for i, j in similar_points(points, np.array(sizes), np.array(families), percent):
+            members = np.frombuffer(b"".join(counts), "<u4").reshape(-1, GROUPS)
+            for i, j in similar_points(members, np.array(sizes), np.array(families), percent):
                 yield max(ids[i], ids[j]), min(ids[i], ids[j])
 
-    meeting = members.join(mixed, "token").select("token", "id", "n", "counts", "family")
-    candidates = map_batches(
-        meeting.repartition("token").sortWithinPartitions("token"), paired, "a long, b long"
-    ).distinct()
-    more = verified(candidates, sets, percent)
-    component = components(links.union(more))
+    placed = meeting.join(points.drop("prefix"), "id").select("token", "id", "n", "counts", "family")
+    candidates = map_batches(placed.repartition("token").sortWithinPartitions("token"), paired, "a long, b long")
+    component = components(links.union(checked(scratch.table(candidates.where("a <> b").distinct()))))
     of_class = classes.select("class", "id").join(component, "id", "left").select(
         "class", F.coalesce("component", "id").alias("component_id")
     )
-    return described_docs.join(of_class, "class", "left").select(
+    return scratch.finish(all_docs.join(of_class, "class", "left").select(
         F.col("id").alias(id_col), F.col("n").cast("long").alias("n_shingles"),
         F.coalesce("component_id", "id").alias("component_id"),
-    )
+    ))
