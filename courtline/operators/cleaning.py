@@ -151,7 +151,7 @@ def _player_projection(df: DataFrame) -> DataFrame:
 
 def _team_projection(df: DataFrame) -> DataFrame:
     def prefixed(name: str) -> Column:
-        c = F.col(name)
+        c = typed(df, name, T.StringType())
         return F.when(F.length(c) > 0, F.concat(F.lit("#"), c)).alias(name)
 
     cols = []

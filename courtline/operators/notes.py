@@ -71,16 +71,13 @@ def intervention_notes(
             detail = F.format_string("%d non-counting games", F.coalesce("games", F.lit(0)))
         parts.append(_note(rows, 10 + 2 * i, "normalize", kind, F.col("rows"), detail))
     if not schedule_usable:
-        parts.append(_note(seasons, 15, "normalize", "schedule_metadata_unavailable", F.lit(1),
-                           F.lit("no usable schedule; every game kept")))
+        parts.append(_note(seasons, 15, "normalize", "schedule_metadata_unavailable", F.lit(1)))
     n_repairs = _per_season(seasons, repairs, "n", F.count(F.lit(1)))
-    parts.append(_note(n_repairs, 20, "normalize", "repaired_underreported_total_turnovers",
-                       F.col("n"), F.lit("possession turnovers raised to the players' sum")))
+    parts.append(_note(n_repairs, 20, "normalize", "repaired_underreported_total_turnovers", F.col("n")))
 
     validated = _per_season(seasons, clean_player, "p", F.count(F.lit(1))).join(
         _per_season(seasons, clean_team, "t", F.count(F.lit(1))), "season")
-    parts.append(_note(validated, 30, "validate", "rows_validated", F.col("p") + F.col("t"),
-                       F.format_string("%d player rows, %d team rows", "p", "t")))
+    parts.append(_note(validated, 30, "validate", "rows_validated", F.col("p") + F.col("t")))
 
     per_athlete = stints.groupBy("season", "athlete_id").agg(F.count(F.lit(1)).alias("n"))
     resolved = _per_season(seasons, per_athlete, "stints", F.sum("n")).join(
@@ -96,12 +93,10 @@ def intervention_notes(
 
     n_rookies = _per_season(seasons, rookies, "n", F.count(F.lit(1)))
     parts.append(_note(n_rookies.where(F.col("n") == 0), 60, "transactions",
-                       "draft_data_unavailable", F.lit(1),
-                       F.lit("no rookies found for the season")))
+                       "draft_data_unavailable", F.lit(1)))
     changes = _per_season(seasons, stints.where(F.col("acquisition_type") == "team_change"),
                           "n", F.count(F.lit(1)))
-    parts.append(_note(changes, 70, "transactions", "acquisition_mechanism_unavailable",
-                       F.col("n"), F.lit("team changes are inferred from the game log")))
+    parts.append(_note(changes, 70, "transactions", "acquisition_mechanism_unavailable", F.col("n")))
 
     parts.append(_note(_per_season(seasons, teams, "n", F.count(F.lit(1))), 80, "aggregate",
                        "teams_rated", F.col("n")))

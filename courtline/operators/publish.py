@@ -141,20 +141,6 @@ def snapshot_assemble(seasons: DataFrame, as_of_date: str, provider: str,
     )
 
 
-def _canonical(text: str) -> str:
-    doc = json.loads(text)
-    for flag in doc["meta"]["qa"]["flags"]:
-        extras = flag.pop("extras") or {}
-        for key, value in extras.items():
-            flag[key] = json.loads(value)["v"]
-    return json.dumps(doc, sort_keys=True, indent=2, separators=(",", ": "), ensure_ascii=False) + "\n"
-
-
-@pandas_udf(T.StringType())
-def _canonical_json(texts: pd.Series) -> pd.Series:
-    return texts.map(_canonical)
-
-
 def snapshot_json(assembled: DataFrame) -> DataFrame:
     """Canonical JSON text of each season's snapshot.
 
@@ -162,5 +148,18 @@ def snapshot_json(assembled: DataFrame) -> DataFrame:
     sorts keys at every level, indents by two spaces, keeps non-ASCII text
     as UTF-8 and ends with one newline. Equal inputs give equal bytes.
     """
+
+    # Defined here, so that the code travels with the job and workers need no copy of this package.
+    @pandas_udf(T.StringType())
+    def canonical(texts: pd.Series) -> pd.Series:
+        def one(text: str) -> str:
+            doc = json.loads(text)
+            for flag in doc["meta"]["qa"]["flags"]:
+                extras = flag.pop("extras") or {}
+                flag.update({key: json.loads(value)["v"] for key, value in extras.items()})
+            return json.dumps(doc, sort_keys=True, indent=2, separators=(",", ": "), ensure_ascii=False) + "\n"
+
+        return texts.map(one)
+
     compact = F.to_json("document", {"ignoreNullFields": "false"})
-    return assembled.select("season", "as_of_date", _canonical_json(compact).alias("document"))
+    return assembled.select("season", "as_of_date", canonical(compact).alias("document"))

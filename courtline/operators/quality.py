@@ -63,7 +63,7 @@ def qa_team_count(seasons: DataFrame, teams: DataFrame) -> DataFrame:
     n = _count_per_season(seasons, teams, "n")
     return n.where(F.col("n") != EXPECTED_TEAMS).select(*_flag(
         "team_count", "error",
-        F.format_string(f"expected {EXPECTED_TEAMS} teams, got %d", "n")))
+        F.format_string(f"%d of {EXPECTED_TEAMS} teams have rows", "n")))
 
 
 def qa_team_game_rows(seasons: DataFrame, clean_team: DataFrame) -> DataFrame:

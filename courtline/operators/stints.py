@@ -127,12 +127,13 @@ def player_games_played(clean_player: DataFrame) -> DataFrame:
     """Games played per athlete and season over all teams.
 
     ``gp`` counts distinct games with minutes present; ``rows`` distinct
-    games with any line; ``teams`` distinct teams among played rows.
+    games with any line; ``teams`` distinct teams among played rows. The sets
+    are bounded by one athlete's games in a season.
     """
     played_game = F.when(F.col("played"), F.col("game_id"))
     played_team = F.when(F.col("played"), F.col("team_id"))
     return clean_player.groupBy("season", "athlete_id").agg(
-        F.count_distinct(played_game).cast("long").alias("gp"),
-        F.count_distinct("game_id").cast("long").alias("rows"),
-        F.count_distinct(played_team).cast("long").alias("teams"),
+        F.size(F.collect_set(played_game)).cast("long").alias("gp"),
+        F.size(F.collect_set("game_id")).cast("long").alias("rows"),
+        F.size(F.collect_set(played_team)).cast("long").alias("teams"),
     )

@@ -58,7 +58,7 @@ def player_rules() -> list[tuple[str, Column]]:
     rules += [_rule(f"negative_{n}", c(n) < 0)
               for n in ("team_score", "opponent_team_score") + PLAYER_STAT_COLUMNS]
     rules.append(_rule("minutes_out_of_range", ~c("minutes").between(0.0, MAX_MINUTES)))
-    rules.append(_rule("home_away_invalid", ~c("home_away").isin(*HOME_AWAY)))
+    rules.append(_rule("home_away_invalid", ~F.coalesce(c("home_away").isin(*HOME_AWAY), F.lit(False))))
     rules += [_rule(name, c(made) > c(att)) for name, made, att in _MADE_ATTEMPTED]
     rules.append(_rule("three_made_gt_fg_made",
                        c("three_point_field_goals_made") > c("field_goals_made")))
@@ -72,7 +72,7 @@ def team_rules() -> list[tuple[str, Column]]:
     rules += [_rule(f"negative_{n}", c(n) < 0)
               for n in ("team_score", "opponent_team_score") + TEAM_STAT_COLUMNS
               + ("turnovers", "total_turnovers")]
-    rules.append(_rule("team_home_away_invalid", ~c("team_home_away").isin(*HOME_AWAY)))
+    rules.append(_rule("team_home_away_invalid", ~F.coalesce(c("team_home_away").isin(*HOME_AWAY), F.lit(False))))
     rules += [_rule(name, c(made) > c(att)) for name, made, att in _MADE_ATTEMPTED]
     rules.append(_rule("turnover_identity",
                        F.abs(c("total_turnovers") - (c("turnovers") + c("team_turnovers"))) > 0.5))

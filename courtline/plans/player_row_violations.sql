@@ -90,7 +90,7 @@ pv AS (
         CASE WHEN fouls < 0 THEN 'negative_fouls' END,
         CASE WHEN points < 0 THEN 'negative_points' END,
         CASE WHEN NOT (minutes BETWEEN 0 AND 73) THEN 'minutes_out_of_range' END,
-        CASE WHEN home_away NOT IN ('home', 'away') THEN 'home_away_invalid' END,
+        CASE WHEN coalesce(home_away NOT IN ('home', 'away'), true) THEN 'home_away_invalid' END,
         CASE WHEN field_goals_made > field_goals_attempted THEN 'fg_made_gt_attempted' END,
         CASE WHEN three_point_field_goals_made > three_point_field_goals_attempted THEN 'three_made_gt_attempted' END,
         CASE WHEN free_throws_made > free_throws_attempted THEN 'ft_made_gt_attempted' END,

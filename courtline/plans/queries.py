@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from courtline.operators import quality
 from courtline.plans.feed import Feed, checkpoint_dir
 from courtline.plans.ingest import restart_check, season_ingest_run
-from courtline.sources import sinks
+from courtline.sources import audit, sinks
 
 # Labels a run is published under when the caller gives none.
 DEFAULT_AS_OF = "2026-08-16"
@@ -42,6 +42,11 @@ def _feed(spark: SparkSession, folder: str) -> Feed:
     return feed
 
 
+def _plain(spark: SparkSession, folder: str) -> Feed:
+    """A feed for queries that read each frame once: nothing is cached, and scans are pruned to what they need."""
+    return Feed.load(spark, folder)
+
+
 def output_root(spark: SparkSession, label: str) -> str:
     """A fresh output folder under the session's shared checkpoint or warehouse folder."""
     base = checkpoint_dir(spark) or spark.conf.get("spark.sql.warehouse.dir")
@@ -49,44 +54,45 @@ def output_root(spark: SparkSession, label: str) -> str:
 
 
 def player_box_scan(spark: SparkSession, folder: str) -> DataFrame:
-    return _feed(spark, folder).player_scan
+    return _plain(spark, folder).player_scan
 
 
 def team_box_scan(spark: SparkSession, folder: str) -> DataFrame:
-    return _feed(spark, folder).team_scan
+    return _plain(spark, folder).team_scan
 
 
 def schedule_scan(spark: SparkSession, folder: str) -> DataFrame:
-    return _feed(spark, folder).schedule_scan
+    return _plain(spark, folder).schedule_scan
 
 
 def player_core_scan(spark: SparkSession, folder: str) -> DataFrame:
-    return _feed(spark, folder).core_scan
+    return _plain(spark, folder).core_scan
 
 
 def source_audit(spark: SparkSession, folder: str) -> DataFrame:
-    feed = _feed(spark, folder)
-    return feed.source_audit(feed.tables.landing_files)
+    """Audits the listing alone, for the seasons that its file names bear."""
+    listing = spark.read.parquet(f"{folder}/landing_files.parquet")
+    return audit.source_audit(spark, listing, audit.listed_seasons(listing))
 
 
 def non_counting_games(spark: SparkSession, folder: str) -> DataFrame:
-    return _feed(spark, folder).non_counting_games
+    return _plain(spark, folder).non_counting_games
 
 
 def clean_player_box(spark: SparkSession, folder: str) -> DataFrame:
-    return _feed(spark, folder).clean_player
+    return _plain(spark, folder).clean_player
 
 
 def clean_team_box(spark: SparkSession, folder: str) -> DataFrame:
-    return _feed(spark, folder).clean_team
+    return _plain(spark, folder).clean_team
 
 
 def turnover_repairs(spark: SparkSession, folder: str) -> DataFrame:
-    return _feed(spark, folder).turnover_repairs
+    return _plain(spark, folder).turnover_repairs
 
 
 def rookie_athletes(spark: SparkSession, folder: str) -> DataFrame:
-    return _feed(spark, folder).rookies
+    return _plain(spark, folder).rookies
 
 
 def intervention_notes(spark: SparkSession, folder: str) -> DataFrame:
@@ -94,19 +100,19 @@ def intervention_notes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def drop_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return _feed(spark, folder).drop_counts
+    return _plain(spark, folder).drop_counts
 
 
 def schema_check(spark: SparkSession, folder: str) -> DataFrame:
-    return _feed(spark, folder).schema_check()
+    return _plain(spark, folder).schema_check()
 
 
 def player_row_violations(spark: SparkSession, folder: str) -> DataFrame:
-    return _feed(spark, folder).player_violations
+    return _plain(spark, folder).player_violations
 
 
 def team_row_violations(spark: SparkSession, folder: str) -> DataFrame:
-    return _feed(spark, folder).team_violations
+    return _plain(spark, folder).team_violations
 
 
 def validation_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -118,15 +124,15 @@ def validation_first_failures(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stint_boundaries(spark: SparkSession, folder: str) -> DataFrame:
-    return _feed(spark, folder).stint_boundaries
+    return _plain(spark, folder).stint_boundaries
 
 
 def player_stints(spark: SparkSession, folder: str) -> DataFrame:
-    return _feed(spark, folder).stints
+    return _plain(spark, folder).stints
 
 
 def player_games_with_stint(spark: SparkSession, folder: str) -> DataFrame:
-    return _feed(spark, folder).games_with_stint
+    return _plain(spark, folder).games_with_stint
 
 
 def multi_stint_players(spark: SparkSession, folder: str) -> DataFrame:
@@ -138,15 +144,15 @@ def acquisition_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def player_games_played(spark: SparkSession, folder: str) -> DataFrame:
-    return _feed(spark, folder).games_played
+    return _plain(spark, folder).games_played
 
 
 def game_possessions(spark: SparkSession, folder: str) -> DataFrame:
-    return _feed(spark, folder).game_possessions
+    return _plain(spark, folder).game_possessions
 
 
 def possessions_faced(spark: SparkSession, folder: str) -> DataFrame:
-    return _feed(spark, folder).possessions_faced
+    return _plain(spark, folder).possessions_faced
 
 
 def team_ratings(spark: SparkSession, folder: str) -> DataFrame:
@@ -154,15 +160,15 @@ def team_ratings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def team_box_totals(spark: SparkSession, folder: str) -> DataFrame:
-    return _feed(spark, folder).team_box_totals
+    return _plain(spark, folder).team_box_totals
 
 
 def team_minutes(spark: SparkSession, folder: str) -> DataFrame:
-    return _feed(spark, folder).team_minutes
+    return _plain(spark, folder).team_minutes
 
 
 def opponent_totals(spark: SparkSession, folder: str) -> DataFrame:
-    return _feed(spark, folder).opponent_totals
+    return _plain(spark, folder).opponent_totals
 
 
 def team_context(spark: SparkSession, folder: str) -> DataFrame:
@@ -170,7 +176,7 @@ def team_context(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def player_totals(spark: SparkSession, folder: str) -> DataFrame:
-    return _feed(spark, folder).player_totals
+    return _plain(spark, folder).player_totals
 
 
 def player_ratings(spark: SparkSession, folder: str) -> DataFrame:

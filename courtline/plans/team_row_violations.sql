@@ -101,7 +101,7 @@ tv AS (
         CASE WHEN fouls < 0 THEN 'negative_fouls' END,
         CASE WHEN turnovers < 0 THEN 'negative_turnovers' END,
         CASE WHEN total_turnovers < 0 THEN 'negative_total_turnovers' END,
-        CASE WHEN team_home_away NOT IN ('home', 'away') THEN 'team_home_away_invalid' END,
+        CASE WHEN coalesce(team_home_away NOT IN ('home', 'away'), true) THEN 'team_home_away_invalid' END,
         CASE WHEN field_goals_made > field_goals_attempted THEN 'fg_made_gt_attempted' END,
         CASE WHEN three_point_field_goals_made > three_point_field_goals_attempted THEN 'three_made_gt_attempted' END,
         CASE WHEN free_throws_made > free_throws_attempted THEN 'ft_made_gt_attempted' END,

@@ -15,6 +15,13 @@ from pyspark.sql import functions as F
 from courtline.schemas import INPUT_KINDS, MIN_INPUT_BYTES
 
 
+def listed_seasons(listing: DataFrame) -> DataFrame:
+    """Seasons that any exactly matching file name of the listing bears."""
+    name = F.element_at(F.split("path", "/"), -1)
+    season = F.regexp_extract(name, rf"^(?:{'|'.join(INPUT_KINDS)})_(\d{{4}})\.parquet$", 1)
+    return listing.select(season.alias("season")).where("season <> ''").select(F.col("season").cast("long")).distinct()
+
+
 def source_audit(spark: SparkSession, listing: DataFrame, seasons: DataFrame,
                  min_bytes: int = MIN_INPUT_BYTES) -> DataFrame:
     """One row per requested season and input kind: missing, too_small or ok.
