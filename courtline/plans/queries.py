@@ -13,8 +13,10 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from courtline.operators import quality
+from courtline.plans import feed as feeds
 from courtline.plans.feed import Feed, checkpoint_dir
 from courtline.plans.ingest import restart_check, season_ingest_run
 from courtline.sources import audit, sinks
@@ -47,6 +49,21 @@ def _plain(spark: SparkSession, folder: str) -> Feed:
     return Feed.load(spark, folder)
 
 
+def season_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Teams, player stints and stints that a run would log per season; none where validation stops it."""
+    feed = _feed(spark, folder)
+    passed = feed.validation_report.select("season", "passed")
+    counts = feeds.season_counts(feed).join(passed, "season", "left")
+    return counts.select("season", *(
+        F.when(F.col("passed"), F.col(name)).otherwise(0).cast("long").alias(name) for name in ("teams", "players", "stints")
+    ))
+
+
+def snapshot_assemble(spark: SparkSession, folder: str) -> DataFrame:
+    """Each season's snapshot as one nested row, before it is printed as JSON."""
+    return _feed(spark, folder).snapshot_assemble(DEFAULT_AS_OF, DEFAULT_PROVIDER)
+
+
 def output_root(spark: SparkSession, label: str) -> str:
     """A fresh output folder under the session's shared checkpoint or warehouse folder."""
     base = checkpoint_dir(spark) or spark.conf.get("spark.sql.warehouse.dir")
