@@ -5,7 +5,8 @@ any common order (prefix filtering). Documents meet at those shingles. There an
 over count vectors decides which of them can be similar at all: shingles are hashed
 into groups, each document is the point of its group counts, and the sum of coordinate
 minima bounds the overlap of two documents, or of all documents below two nodes. The
-surviving pairs are verified on the whole sets.
+surviving pairs meet the same bound over finer groups, and what is left is verified on
+the whole sets.
 
 Large families of near copies would make all their pairs survive. So links to one
 shared neighbour are verified first, and later only pairs from different families count.
@@ -31,6 +32,8 @@ GROUPS = 32
 LEAF = 32
 #: Smallest shingles per document that tell which ones are frequent, and how many of them find families.
 SMALLEST, FIRST = 16, 4
+#: Pairs and groups of documents that a task remembers, so as not to compare them again.
+REMEMBERED = 200_000
 #: A shingle among the smallest of more than this share of all documents comes last in the order.
 FREQUENT = 0.001
 
@@ -109,10 +112,8 @@ def similar_points(
                 todo += [(a, child) for child in b.children]
             continue
         for part in np.array_split(a.members, -(-len(a.members) // LEAF)):
-            for other in np.array_split(b.members, -(-len(b.members) // 4096)):
-                shared = np.zeros((len(part), len(other)), np.int64)
-                for group in range(points.shape[1]):
-                    shared += np.minimum(points[part, group][:, None], points[other, group])
+            for other in np.array_split(b.members, -(-len(b.members) // 512)):
+                shared = np.minimum(points[part][:, None], points[other]).sum(axis=2, dtype=np.int64)
                 fit = (100 + percent) * shared >= percent * (sizes[part][:, None] + sizes[other])
                 fit &= families[part][:, None] != families[other]
                 if a is b:
@@ -149,12 +150,39 @@ def components(links: DataFrame) -> DataFrame:
     )
 
 
+def fine_counts(found: np.ndarray) -> bytes:
+    """Counts of a set's hashes in about a third as many groups as it has members, 255 at most."""
+    groups = max(GROUPS, 1 << (len(found) // 4).bit_length())
+    return np.minimum(np.bincount(found & np.uint32(groups - 1), minlength=groups), 255).astype(np.uint8).tobytes()
+
+
+def most_shared(a: bytes, b: bytes) -> float:
+    """How many members two sets share at most, by their fine counts; the finer one is folded to the other's groups."""
+    left, right = np.frombuffer(a, np.uint8), np.frombuffer(b, np.uint8)
+    if left.max() == 255 or right.max() == 255:
+        return float("inf")
+    groups = min(len(left), len(right))
+    folded = (counts.reshape(-1, groups).sum(axis=0, dtype=np.int64) for counts in (left, right))
+    return int(np.minimum(*folded).sum())
+
+
 def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``(a, b)`` whose whole sets are similar enough."""
+    """The pairs ``(a, b)`` whose whole sets are similar enough.
+
+    The fine counts go first: they take a tenth of the room of the sets, which only move for pairs that pass.
+    """
+
+    def possible(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for a, b, n_a, fine_a, n_b, fine_b in rows:
+            if (100 + percent) * most_shared(fine_a, fine_b) >= percent * (n_a + n_b):
+                yield a, b
+
+    left, right = (sets.select(F.col("id").alias(x), F.col("n").alias(f"n_{x}"), F.col("fine").alias(f"fine_{x}")) for x in "ab")
+    counted = pairs.join(left, "a").join(right, "b").select("a", "b", "n_a", "fine_a", "n_b", "fine_b")
     left, right = (sets.select(F.col("id").alias(x), F.col("set").alias(f"set_{x}")) for x in "ab")
     shared = F.size(F.array_intersect("set_a", "set_b"))
     return (
-        pairs.join(left, "a").join(right, "b")
+        map_batches(counted, possible, "a long, b long").join(left, "a").join(right, "b")
         .select("a", "b", shared.alias("shared"), (F.size("set_a") + F.size("set_b")).alias("both"))
         .where(100 * F.col("shared") >= percent * (F.col("both") - F.col("shared")))
         .select("a", "b")
@@ -194,13 +222,15 @@ def similar_documents(
 
     def whole(rows: Iterator[tuple]) -> Iterator[tuple]:
         for doc_id, text in rows:
-            yield doc_id, (shingles(text, words) >> np.uint64(32)).astype(np.uint32).view(np.int32)
+            found = (shingles(text, words) >> np.uint64(32)).astype(np.uint32)
+            yield doc_id, len(found), fine_counts(found), found.view(np.int32)
 
     def checked(pairs: DataFrame) -> DataFrame:
         """The pairs that are similar by their whole sets, whose hashes are cut to 32 bits here."""
         ids = scratch.table(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct())
         chosen = texts.join(small_enough(ids), "id").dropDuplicates(["id"])
-        return scratch.table(verified(pairs, scratch.table(map_batches(chosen, whole, "id long, set array<int>")), percent))
+        sets = scratch.table(map_batches(chosen, whole, "id long, n int, fine binary, set array<int>"))
+        return scratch.table(verified(pairs, sets, percent))
 
     near = tokens.where(F.col("place") < FIRST).join(counted, "token").where("id <> center")
     links = checked(scratch.table(near.select(F.col("id").alias("a"), F.col("center").alias("b")).distinct()))
@@ -229,14 +259,28 @@ def similar_documents(
     )
 
     def paired(rows: Iterator[tuple]) -> Iterator[tuple]:
+        met: set[bytes] = set()
+        given: set[tuple[int, int]] = set()
         for _, group in groupby(rows, key=itemgetter(0)):
             _, ids, sizes, counts, families = zip(*group, strict=True)
+            # A passage makes the same documents meet at each of its shingles.
+            company = md5(np.array(ids).tobytes()).digest()
+            if company in met:
+                continue
+            if len(met) >= REMEMBERED:
+                met.clear()
+            met.add(company)
             members = np.frombuffer(b"".join(counts), "<u4").reshape(-1, GROUPS)
             for i, j in similar_points(members, np.array(sizes), np.array(families), percent):
-                yield max(ids[i], ids[j]), min(ids[i], ids[j])
+                pair = max(ids[i], ids[j]), min(ids[i], ids[j])
+                if pair not in given:
+                    if len(given) >= REMEMBERED:
+                        given.clear()
+                    given.add(pair)
+                    yield pair
 
     placed = meeting.join(points.drop("prefix"), "id").select("token", "id", "n", "counts", "family")
-    candidates = map_batches(placed.repartition("token").sortWithinPartitions("token"), paired, "a long, b long")
+    candidates = map_batches(placed.repartition("token").sortWithinPartitions("token", "id"), paired, "a long, b long")
     component = components(links.union(checked(scratch.table(candidates.where("a <> b").distinct()))))
     of_class = classes.select("class", "id").join(component, "id", "left").select(
         "class", F.coalesce("component", "id").alias("component_id")

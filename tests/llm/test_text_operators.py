@@ -19,7 +19,7 @@ from courtline.llm.line_quality import apply_line_rules
 from courtline.llm.neighbours import nearest_neighbours
 from courtline.llm.packing import plan_places, place_pieces, token_pieces
 from courtline.llm.repeats import repeated_starts, without_repeats
-from courtline.llm.shingle_join import similar_documents
+from courtline.llm.shingle_join import fine_counts, most_shared, similar_documents
 from courtline.llm.toxicity import Lexicon, learn_lexicon, score_toxicity
 from courtline.llm.unigram_counts import UnigramTrie, count_tokens, read_pieces
 
@@ -166,6 +166,15 @@ def test_similar_documents_match_all_pairs(docs, empty):
     assert similar_documents(empty).count() == 0
 
 
+def test_fine_counts_never_understate_what_sets_share():
+    rng = np.random.default_rng(9)
+    for size in (1, 30, 900, 5000):
+        a = rng.integers(0, 2**32, size, np.uint32)
+        b = np.concatenate((a[: size // 2], rng.integers(0, 2**32, size, np.uint32)))
+        assert len(np.intersect1d(a, b)) <= most_shared(fine_counts(a), fine_counts(b)) <= size
+    assert most_shared(fine_counts(np.zeros(300, np.uint32)), fine_counts(a)) == float("inf")
+
+
 def test_line_rules_remove_boilerplate_and_keep_clean_documents(spark, empty):
     rng = random.Random(6)
     rows = [(i, f"{prose(rng, 30)}\nSubscribe to our letter", "h") for i in range(40)]
