@@ -27,21 +27,27 @@ ROOKIE_DEBUT = ("rookie_debut", "draft_data")
 SEASON_START = ("season_start", "season_start")
 
 
+def _sequenced(rows: DataFrame) -> DataFrame:
+    """Rows with their stint sequence and id; unplayed rows neither start nor split a stint."""
+    w = Window.partitionBy("season", "athlete_id").orderBy(*GAME_ORDER)
+    played_team = F.when(F.col("played"), F.col("team_id"))
+    previous = F.last(played_team, ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, -1))
+    starts = F.col("played") & ~F.coalesce(previous == F.col("team_id"), F.lit(False))
+    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (
+        rows.withColumn("is_new_stint", starts)
+        .withColumn("stint_sequence", F.sum(F.col("is_new_stint").cast("long")).over(running))
+        .withColumn("stint_id", id_text("athlete_id", "team_id", "stint_sequence"))
+    )
+
+
 def stint_boundaries(clean_player: DataFrame) -> DataFrame:
     """Each played game of each athlete with its stint sequence and stint id.
 
     ``stint_id`` is '<athlete>-<team>-<sequence>', unique within a season.
     Played rows of the clean player box keep all their columns.
     """
-    w = Window.partitionBy("season", "athlete_id").orderBy(*GAME_ORDER)
-    played = clean_player.where("played")
-    previous = F.lag("team_id").over(w)
-    flagged = played.withColumn("is_new_stint", ~F.coalesce(previous == F.col("team_id"), F.lit(False)))
-    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    sequenced = flagged.withColumn(
-        "stint_sequence", F.sum(F.col("is_new_stint").cast("long")).over(running)
-    )
-    return sequenced.withColumn("stint_id", id_text("athlete_id", "team_id", "stint_sequence"))
+    return _sequenced(clean_player.where("played"))
 
 
 def stint_boundary_rows(sequenced: DataFrame) -> DataFrame:
@@ -81,18 +87,14 @@ def player_stints(sequenced: DataFrame, rookies: DataFrame) -> DataFrame:
     )
 
 
-def player_games_with_stint(clean_player: DataFrame, sequenced: DataFrame) -> DataFrame:
+def player_games_with_stint(clean_player: DataFrame) -> DataFrame:
     """Every clean player row with its stint id; unplayed rows carry none.
 
-    A left join on the row's (season, game_id, athlete_id, team_id); both
-    sides are partitioned by (season, athlete_id), so the join needs no
-    exchange beyond the one the clean box already made.
+    One window over all rows, in which unplayed ones are masked, so the table
+    is neither read twice nor joined to itself.
     """
-    keys = ["season", "game_id", "athlete_id", "team_id"]
-    stint_of_game = sequenced.select(*keys, "stint_id").dropDuplicates(keys)
-    joined = clean_player.join(stint_of_game, keys, "left")
-    return joined.select(
-        *keys, "played",
+    return _sequenced(clean_player).select(
+        "season", "game_id", "athlete_id", "team_id", "played",
         F.when(F.col("played"), F.col("stint_id")).alias("stint_id"),
     )
 

@@ -199,7 +199,7 @@ class Feed:
 
     @cached_property
     def games_with_stint(self) -> DataFrame:
-        return stints.player_games_with_stint(self.clean_player, self.sequenced)
+        return stints.player_games_with_stint(self.clean_player)
 
     @cached_property
     def multi_stint_players(self) -> DataFrame:
