@@ -14,7 +14,7 @@ shared neighbour are verified first, and later only pairs from different familie
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import reduce
 from hashlib import md5
 from itertools import groupby
@@ -28,6 +28,8 @@ from courtline.llm.common import Scratch, map_batches, small_enough
 
 #: Groups that shingles are hashed into: the dimensions of the R-tree.
 GROUPS = 32
+#: Groups of the counts that travel with each document; the R-tree adds them up to fewer.
+FINE_GROUPS = 128
 #: Documents in a leaf of the R-tree.
 LEAF = 32
 #: Smallest shingles per document that tell which ones are frequent, and how many of them find families.
@@ -89,10 +91,25 @@ class Node:
             self.children = [Node(points, sizes, families, half) for half in np.array_split(order, 2)]
 
 
+def group_counts(found: np.ndarray) -> bytes:
+    """How many of a set's hashes fall in each group, in the narrowest numbers that hold them."""
+    counts = np.bincount(found & (FINE_GROUPS - 1), minlength=FINE_GROUPS)
+    return counts.astype("<u1" if counts.max() < 256 else "<u4").tobytes()
+
+
+def as_points(counts: Sequence[bytes]) -> np.ndarray:
+    """One row of group counts per document."""
+    return np.stack([np.frombuffer(row, f"<u{len(row) // FINE_GROUPS}") for row in counts])
+
+
 def similar_points(
-    points: np.ndarray, sizes: np.ndarray, families: np.ndarray, percent: int
+    fine: np.ndarray, sizes: np.ndarray, families: np.ndarray, percent: int
 ) -> Iterator[tuple[int, int]]:
-    """Pairs from different families whose group counts allow the similarity."""
+    """Pairs from different families whose group counts allow the similarity.
+
+    The tree compares sums of several groups, and the pairs it leaves meet the counts themselves.
+    """
+    points = fine.reshape(len(fine), -1, GROUPS).sum(axis=1, dtype=np.uint32)
     root = Node(points, sizes, families, np.arange(len(points)))
     todo = [(root, root)]
     while todo:
@@ -118,8 +135,11 @@ def similar_points(
                 fit &= families[part][:, None] != families[other]
                 if a is b:
                     fit &= part[:, None] < other
-                for i, j in zip(*np.nonzero(fit), strict=True):
-                    yield int(part[i]), int(other[j])
+                i, j = np.nonzero(fit)
+                left, right = part[i], other[j]
+                shared = np.minimum(fine[left], fine[right]).sum(axis=1, dtype=np.int64)
+                fit = (100 + percent) * shared >= percent * (sizes[left] + sizes[right])
+                yield from zip(left[fit].tolist(), right[fit].tolist(), strict=True)
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -243,8 +263,7 @@ def similar_documents(
             if len(found):
                 late = np.isin(found, common.value)
                 prefix = np.concatenate((found[~late], found[late]))[: prefix_length(len(found), percent)]
-                counts = np.bincount(found & (GROUPS - 1), minlength=GROUPS).astype("<u4").tobytes()
-                yield doc_id, len(found), counts, prefix
+                yield doc_id, len(found), group_counts(found), prefix
 
     points = scratch.table(
         map_batches(texts, ordered, "id long, n int, counts binary, prefix array<long>")
@@ -270,8 +289,7 @@ def similar_documents(
             if len(met) >= REMEMBERED:
                 met.clear()
             met.add(company)
-            members = np.frombuffer(b"".join(counts), "<u4").reshape(-1, GROUPS)
-            for i, j in similar_points(members, np.array(sizes), np.array(families), percent):
+            for i, j in similar_points(as_points(counts), np.array(sizes), np.array(families), percent):
                 pair = max(ids[i], ids[j]), min(ids[i], ids[j])
                 if pair not in given:
                     if len(given) >= REMEMBERED:

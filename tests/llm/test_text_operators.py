@@ -19,7 +19,7 @@ from courtline.llm.line_quality import apply_line_rules
 from courtline.llm.neighbours import nearest_neighbours
 from courtline.llm.packing import plan_places, place_pieces, token_pieces
 from courtline.llm.repeats import repeated_starts, without_repeats
-from courtline.llm.shingle_join import fine_counts, most_shared, similar_documents
+from courtline.llm.shingle_join import as_points, fine_counts, group_counts, most_shared, similar_documents, similar_points
 from courtline.llm.toxicity import Lexicon, learn_lexicon, score_toxicity
 from courtline.llm.unigram_counts import UnigramTrie, count_tokens, read_pieces
 
@@ -175,6 +175,22 @@ def test_fine_counts_never_understate_what_sets_share():
     assert most_shared(fine_counts(np.zeros(300, np.uint32)), fine_counts(a)) == float("inf")
 
 
+def test_the_tree_keeps_every_similar_pair_of_other_families():
+    rng = np.random.default_rng(12)
+    base = rng.integers(0, 2**32, 60_000, np.uint64)
+    sets = [np.unique(np.concatenate((base[:size], rng.integers(0, 2**32, new, np.uint64))))
+            for size in (40, 300, 60_000) for new in (0, 1, size // 20, size // 3) for _ in range(12)]
+    sizes, families = np.array([len(x) for x in sets]), np.arange(len(sets)) // 2
+    found = set(similar_points(as_points([group_counts(x) for x in sets]), sizes, families, 85))
+    found |= {(b, a) for a, b in found}
+    for a in range(len(sets)):
+        for b in range(a):
+            shared = len(np.intersect1d(sets[a], sets[b], assume_unique=True)) if sizes[a] < 2 * sizes[b] < 4 * sizes[a] else 0
+            if families[a] != families[b] and 100 * shared >= 85 * (sizes[a] + sizes[b] - shared):
+                assert (a, b) in found
+            assert families[a] != families[b] or (a, b) not in found
+
+
 def test_line_rules_remove_boilerplate_and_keep_clean_documents(spark, empty):
     rng = random.Random(6)
     rows = [(i, f"{prose(rng, 30)}\nSubscribe to our letter", "h") for i in range(40)]
