@@ -27,7 +27,7 @@ ANCHOR = 32
 #: Bits that number the places in one text.
 PLACE_BITS = np.uint64(31)
 #: Bytes of surroundings that are transformed at once.
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 18
 #: No UTF-8 text holds this byte; it ends each piece.
 END = 0xFF
 
@@ -162,12 +162,17 @@ def text_key(text: str) -> Column:
 def search_blocks(rows: Iterator[tuple], length: int) -> Iterator[tuple]:
     """Rows (anchor, piece, copies), those of one anchor together: the repeated spans inside each piece.
 
-    Whole groups are searched together until they fill a block.
+    Whole groups are searched together until they fill a block. A piece that has copies
+    and no other company repeats from end to end, which needs no search.
     """
     block: list[tuple] = []
     size = 0
     for _, group in groupby(rows, key=itemgetter(0)):
         held = list(group)
+        if len(held) == 1 and held[0][2] > 1:
+            anchor, piece, _ = held[0]
+            yield anchor, md5(piece).digest(), [(0, len(piece))]
+            continue
         held_size = sum(len(row[1]) for row in held)
         if block and size + held_size > BLOCK_BYTES:
             yield from searched(block, length)
