@@ -84,11 +84,11 @@ def boilerplate_lines(
 
     The limit is ``least_documents`` or ``share`` of the host's distinct documents,
     whichever is larger, so a host has at most (lines per document / share) such lines.
-    Copies and near copies count once: a document is known by its smallest line hash.
+    Copies count once: a document is known by the set of its lines.
     """
     keyed = docs.select(
-        F.col(host_col).alias("host"), F.array_distinct(F.array_compact(line_keys(F.col(text_col)))).alias("lines")
-    ).withColumn("document", F.array_min("lines"))
+        F.col(host_col).alias("host"), F.array_sort(F.array_distinct(F.array_compact(line_keys(F.col(text_col))))).alias("lines")
+    ).withColumn("document", F.xxhash64("lines"))
     carried = keyed.select("host", "document", F.explode("lines").alias("line")).distinct()
     per_line = carried.groupBy("host", "line").agg(F.count("*").alias("n")).where(F.col("n") > least_documents)
     per_host = keyed.select("host", "document").distinct().groupBy("host").agg(F.count("*").alias("documents"))

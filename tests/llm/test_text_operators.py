@@ -202,6 +202,15 @@ def test_line_rules_remove_boilerplate_and_keep_clean_documents(spark, empty):
     assert apply_line_rules(empty).count() == 0
 
 
+def test_documents_that_share_a_template_count_one_by_one(spark):
+    rng = random.Random(7)
+    template = "\n".join(prose(rng, 12) for _ in range(10))
+    rows = [(i, f"{template}\n{prose(rng, 12)}", "h") for i in range(30)]
+    found = apply_line_rules(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    assert {row.doc_id: row.kept_text for row in found} == {i: text.split("\n")[-1] for i, text, _ in rows}
+    assert not any(row.kept for row in found)
+
+
 def test_neighbours_match_brute_force_on_a_small_table(spark):
     vectors = np.random.default_rng(3).normal(size=(60, 8)).astype("f4")
     vectors[7] = vectors[3]
