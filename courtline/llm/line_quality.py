@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from courtline.llm.common import written
+from courtline.llm.common import small_enough, written
 
 SPACE = r" \t\n\x0B\f\r"
 SYMBOLS = "#*$%&|<>"
@@ -25,10 +25,10 @@ def words(text: Column) -> Column:
     return F.array_remove(F.split(text, f"[{SPACE}]+"), "")
 
 
-def line_keys(text: Column) -> Column:
-    """A hash per line that ignores case and everything but letters; null for lines without letters."""
+def line_keys(host: Column, text: Column) -> Column:
+    """A hash per line of a host that ignores case and everything but letters; null for lines without letters."""
     plain = F.regexp_replace(F.lower(text), r"[^\p{L}\n]+", " ")
-    return F.transform(F.split(plain, "\n"), lambda line: F.when(F.trim(line) != "", F.xxhash64(F.trim(line))))
+    return F.transform(F.split(plain, "\n"), lambda line: F.when(F.trim(line) != "", F.xxhash64(F.trim(line), host)))
 
 
 def text_measures(docs: DataFrame, text_col: str = "text") -> DataFrame:
@@ -77,35 +77,33 @@ def text_measures(docs: DataFrame, text_col: str = "text") -> DataFrame:
     )
 
 
-def boilerplate_lines(
-    docs: DataFrame, host_col: str, text_col: str, least_documents: int, share: float
-) -> DataFrame:
-    """Per host, the hashes of lines that more distinct documents carry than the limit allows.
+def distinct_lines(keys: Column) -> Column:
+    """The set of a document's line hashes, in order."""
+    return F.array_sort(F.array_distinct(F.array_compact(keys)))
+
+
+def boilerplate_lines(docs: DataFrame, host_col: str, text_col: str, most_documents: int) -> DataFrame:
+    """Per document with such lines, the hashes of those that more than ``most_documents`` distinct ones of its host carry.
 
-    The limit is ``least_documents`` or ``share`` of the host's distinct documents,
-    whichever is larger, so a host has at most (lines per document / share) such lines.
-    Copies count once: a document is known by the set of its lines.
+    Copies count once: ``document`` is a hash of the host and the set of lines. The
+    frequent lines stay rows, so a host can have any number of them.
     """
-    keyed = docs.select(
-        F.col(host_col).alias("host"), F.array_sort(F.array_distinct(F.array_compact(line_keys(F.col(text_col))))).alias("lines")
-    ).withColumn("document", F.xxhash64("lines"))
-    carried = keyed.select("host", "document", F.explode("lines").alias("line")).distinct()
-    per_line = carried.groupBy("host", "line").agg(F.count("*").alias("n")).where(F.col("n") > least_documents)
-    per_host = keyed.select("host", "document").distinct().groupBy("host").agg(F.count("*").alias("documents"))
-    return (
-        per_line.join(per_host.withColumnRenamed("host", "of_host"), F.col("host").eqNullSafe(F.col("of_host")))
-        .where(F.col("n") > share * F.col("documents"))
-        .groupBy("host")
-        .agg(F.collect_list("line").alias("boilerplate"))
+    sets = written(
+        docs.select(distinct_lines(line_keys(F.col(host_col), F.col(text_col))).alias("lines"))
+        .select(F.xxhash64("lines").alias("document"), "lines")
+        .where(F.size("lines") > 0)
+        .dropDuplicates(["document"])
     )
+    carried = sets.select("document", F.explode("lines").alias("line"))
+    frequent = written(carried.groupBy("line").agg(F.count("*").alias("n")).where(F.col("n") > most_documents).select("line"))
+    return carried.join(small_enough(frequent), "line").groupBy("document").agg(F.collect_list("line").alias("boilerplate"))
 
 
 def apply_line_rules(
     docs: DataFrame,
     host_col: str = "source",
     text_col: str = "text",
-    least_documents: int = 10,
-    share: float = 0.01,
+    most_documents: int = 10,
     least_left: float = 0.2,
     least_words: int = 10,
     most_repeated: float = 0.2,
@@ -114,23 +112,21 @@ def apply_line_rules(
 
     Added columns: those of :func:`text_measures`; ``base_failed`` (under ``least_words``
     words, or more than ``most_repeated`` of them in repeated runs); ``kept_text``, the
-    text without boilerplate lines; ``left_share``, its characters in words as a share of all; and
-    ``kept``, false if ``base_failed`` or if less than ``least_left`` of the text is left.
+    text without lines that more than ``most_documents`` distinct documents of the host
+    carry; ``left_share``, its characters in words as a share of all; and ``kept``, false if ``base_failed`` or if less than ``least_left`` of the text is left.
     Rows with a null host form a host of their own. A null text has no words and fails.
     Every row gets a verdict, repeated ids too. Columns of the input that bear one of
     the added names are replaced.
     """
     added = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept_text", "left_share", "kept")
     docs = docs.drop(*(name for name in added if name not in (host_col, text_col)))
-    frequent = written(boilerplate_lines(docs, host_col, text_col, least_documents, share))
-    total = frequent.agg(F.sum(F.size("boilerplate"))).first()[0] or 0
-    side = frequent.withColumnRenamed("host", "_host")
+    found = written(boilerplate_lines(docs, host_col, text_col, most_documents))
+    total = found.agg(F.sum(F.size("boilerplate"))).first()[0] or 0
+    side = found.select(F.col("document").alias("_document"), F.col("boilerplate").alias("_removed"))
     side = F.broadcast(side) if total <= BROADCAST_LINES else side
-    joined = text_measures(docs, text_col).join(side, F.col(host_col).eqNullSafe(F.col("_host")), "left")
     text = F.coalesce(F.col(text_col), F.lit(""))
-    left = joined.withColumn("_keys", line_keys(text)).withColumn(
-        "_removed", F.array_intersect(F.array_compact("_keys"), F.coalesce("boilerplate", F.array().cast("array<bigint>")))
-    )
+    keyed = text_measures(docs, text_col).withColumn("_keys", line_keys(F.col(host_col), text))
+    left = keyed.withColumn("_document", F.xxhash64(distinct_lines(F.col("_keys")))).join(side, "_document", "left")
     kept_lines = F.filter(
         F.split(text, "\n"), lambda line, i: ~F.coalesce(F.array_contains("_removed", F.get("_keys", i)), F.lit(False))
     )
@@ -143,5 +139,5 @@ def apply_line_rules(
         )
         .withColumn("base_failed", failed)
         .withColumn("kept", ~failed & (F.col("left_share") >= least_left))
-        .drop("_host", "boilerplate", "_keys", "_removed")
+        .drop("_document", "_keys", "_removed")
     )

@@ -211,6 +211,14 @@ def test_documents_that_share_a_template_count_one_by_one(spark):
     assert not any(row.kept for row in found)
 
 
+def test_the_limit_for_boilerplate_does_not_rise_with_the_host(spark):
+    rng = random.Random(10)
+    rows = [(i, prose(rng, 12) + "\nSubscribe to our letter" * (i < 15), host) for host in ("h", None) for i in range(1600)]
+    rows += [(i, prose(rng, 12) + "\nSubscribe to our letter", "small") for i in range(10)]
+    found = apply_line_rules(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    assert len(found) == len(rows) and {row.source for row in found if "Subscribe" in row.kept_text} == {"small"}
+
+
 def test_neighbours_match_brute_force_on_a_small_table(spark):
     vectors = np.random.default_rng(3).normal(size=(60, 8)).astype("f4")
     vectors[7] = vectors[3]
