@@ -15,7 +15,7 @@ from courtline.llm.common import map_batches, shared_folder, written
 from courtline.llm.line_quality import apply_line_rules
 from courtline.llm.queries import sequences, table
 from courtline.llm.repeats import without_repeats
-from courtline.llm.shingle_join import similar_documents
+from courtline.llm.shingle_join import without_near_copies
 from courtline.llm.toxicity import learn_lexicon, score_toxicity
 
 
@@ -34,9 +34,7 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the smallest id of each group of near copies."""
-    groups = similar_documents(docs, words=5, percent=80)
-    first = groups.where("component_id = doc_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "semi").dropDuplicates(["doc_id"]).select(*docs.columns)
+    return without_near_copies(docs, words=5, percent=80)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

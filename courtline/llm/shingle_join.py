@@ -38,6 +38,8 @@ SMALLEST, FIRST = 16, 4
 REMEMBERED = 200_000
 #: A shingle among the smallest of more than this share of all documents comes last in the order.
 FREQUENT = 0.001
+#: Column that tells rows apart, whatever their ids are.
+ROW = "_row"
 
 _rng = np.random.default_rng(11)
 BYTE_CODES = _rng.integers(1, 2**63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
@@ -214,13 +216,45 @@ def similar_documents(
 ) -> DataFrame:
     """Per row: its id, ``n_shingles``, and ``component_id``, the smallest id that it reaches over links.
 
-    Two documents link when their sets of ``words``-word shingles have a Jaccard similarity
-    of ``percent`` / 100 or more. Equal sets form one class, which is compared once.
-    Texts without words, and null ones, link with nothing. Rows that repeat an id keep
-    their own texts' links. Ids are whole numbers.
+    Links are those of :func:`similar_rows`. Rows that repeat an id, or have none, keep
+    their own texts' links. A row that reaches no id has a null component.
+    """
+    scratch = Scratch(docs.sparkSession)
+    rows = scratch.table(with_row_keys(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))))
+    groups = scratch.table(similar_rows(rows, words, percent).join(rows.select(ROW, "id"), ROW))
+    # Written, so that the join need not gather a large component as the aggregate does.
+    least = scratch.table(groups.groupBy("component").agg(F.min("id").cast("long").alias("component_id")))
+    return scratch.finish(groups.join(small_enough(least), "component").select(F.col("id").alias(id_col), "n_shingles", "component_id"))
+
+
+def without_near_copies(
+    docs: DataFrame, words: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text"
+) -> DataFrame:
+    """The row with the smallest id of each group of linked rows, and all rows without a link.
+
+    Links are those of :func:`similar_rows`. Rows without an id come after the others.
     """
-    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     scratch = Scratch(docs.sparkSession)
+    rows = scratch.table(with_row_keys(docs))
+    groups = similar_rows(rows, words, percent, text_col).join(rows.select(ROW, F.col(id_col).alias("id")), ROW)
+    first = groups.groupBy("component").agg(F.min(F.struct(F.col("id").isNull(), "id", ROW))[ROW].alias(ROW))
+    return scratch.finish(rows.join(first.select(ROW), ROW, "semi").select(*docs.columns))
+
+
+def with_row_keys(docs: DataFrame) -> DataFrame:
+    """The rows with a number each, which is stable only once they are written."""
+    return docs.withColumn(ROW, F.monotonically_increasing_id())
+
+
+def similar_rows(rows: DataFrame, words: int, percent: int, text_col: str = "text") -> DataFrame:
+    """Per row: its key, ``n_shingles``, and ``component``, the smallest key that it reaches over links.
+
+    Two texts link when their sets of ``words``-word shingles have a Jaccard similarity
+    of ``percent`` / 100 or more. Equal sets form one class, which is compared once.
+    Texts without words, and null ones, link with nothing.
+    """
+    texts = rows.select(F.col(ROW).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    scratch = Scratch(rows.sparkSession)
 
     def described(rows: Iterator[tuple]) -> Iterator[tuple]:
         for doc_id, text in rows:
@@ -238,7 +272,7 @@ def similar_documents(
     # Each document has few of these, so few of them can pass a fixed share of all documents.
     limit = max(20, int(FREQUENT * classes.count()))
     frequent = counted.where(F.col("n") > limit).select("token").collect()
-    common = docs.sparkSession.sparkContext.broadcast(np.array([row.token for row in frequent], np.int64))
+    common = rows.sparkSession.sparkContext.broadcast(np.array([row.token for row in frequent], np.int64))
 
     def whole(rows: Iterator[tuple]) -> Iterator[tuple]:
         for doc_id, text in rows:
@@ -248,7 +282,7 @@ def similar_documents(
     def checked(pairs: DataFrame) -> DataFrame:
         """The pairs that are similar by their whole sets, whose hashes are cut to 32 bits here."""
         ids = scratch.table(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct())
-        chosen = texts.join(small_enough(ids), "id").dropDuplicates(["id"])
+        chosen = texts.join(small_enough(ids), "id")
         sets = scratch.table(map_batches(chosen, whole, "id long, n int, fine binary, set array<int>"))
         return scratch.table(verified(pairs, sets, percent))
 
@@ -304,6 +338,6 @@ def similar_documents(
         "class", F.coalesce("component", "id").alias("component_id")
     )
     return scratch.finish(all_docs.join(of_class, "class", "left").select(
-        F.col("id").alias(id_col), F.col("n").cast("long").alias("n_shingles"),
-        F.coalesce("component_id", "id").alias("component_id"),
+        F.col("id").alias(ROW), F.col("n").cast("long").alias("n_shingles"),
+        F.coalesce("component_id", "id").alias("component"),
     ))

@@ -12,6 +12,7 @@ import pytest
 
 pytest.importorskip("courtline.llm")
 
+from corpus_pipeline import drop_near_duplicates
 from courtline.llm.byte_bpe import SPLIT, ByteCoder, encode_and_decode, read_ranks
 from courtline.llm.language_model import score_texts
 from courtline.llm.licenses import aligned, find_licenses
@@ -166,6 +167,17 @@ def test_similar_documents_match_all_pairs(docs, empty):
     assert similar_documents(empty).count() == 0
 
 
+def test_rows_with_repeated_or_missing_ids_keep_their_own_links(spark):
+    rng = random.Random(11)
+    a, b, c, d = (prose(rng, 80) for _ in range(4))
+    rows = [(5, a), (5, b), (3, a + " more"), (4, b + " more"), (None, c), (None, d), (7, d + " more"), (None, None), (5, "")]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    found = Counter((row.doc_id, row.component_id) for row in similar_documents(table).collect())
+    assert found == Counter([(5, 3), (5, 4), (3, 3), (4, 4), (None, None), (None, 7), (7, 7), (None, None), (5, 5)])
+    kept = [tuple(row) for row in drop_near_duplicates(spark, table, "").collect()]
+    assert Counter(kept) == Counter([rows[i] for i in (2, 3, 4, 6, 7, 8)])
+
+
 def test_fine_counts_never_understate_what_sets_share():
     rng = np.random.default_rng(9)
     for size in (1, 30, 900, 5000):
