@@ -108,8 +108,8 @@ def nearest_neighbours(
     all rows are filed and searched. A query visits ``share`` of all leaves, eight at
     least. Vectors that form clusters do with a small share; with no structure at all,
     a quarter finds about 95 of 100 true neighbours. Returns ``query_id, rank, vec_id, score``, ties to the smaller id, and
-    all other rows where there are no more than ``k``. Vectors of unlike length, null,
-    zero or non-finite ones take no part. Equal vectors are filed once with their
+    all other rows where there are no more than ``k``. Vectors of another length than most
+    distinct ones have, null, zero or non-finite ones take no part. Equal vectors are filed once with their
     ``k + 1`` smallest ids, which is all that a result can show of them. Of rows with a
     repeated id and vector, one counts.
     """
@@ -123,10 +123,11 @@ def nearest_neighbours(
         .groupBy("v")
         .agg(F.sort_array(F.collect_list("id")).alias("ids"))
     )
-    total = distinct.count()
-    picked = distinct.orderBy(F.xxhash64(F.element_at("ids", 1))).limit(sample_rows).select("v").toPandas()["v"]
-    size = max((len(v) for v in picked), default=0)
-    sample = np.array([v for v in picked if len(v) == size], "f8").reshape(-1, size)
+    lengths = distinct.groupBy(F.size("v").alias("size")).count()
+    size, total = lengths.orderBy(F.desc("count"), "size").first() or (0, 0)
+    alike = distinct.where(F.size("v") == size)
+    picked = alike.orderBy(F.xxhash64(F.element_at("ids", 1))).limit(sample_rows).select("v").toPandas()["v"]
+    sample = np.array(list(picked), "f8").reshape(len(picked), size)
     sample /= np.linalg.norm(sample, axis=1, keepdims=True)
     depth = max(0, min(int(np.log2(max(1, total / leaf_rows))), int(np.log2(max(1, len(sample) / 8)))))
     visits = max(8, round(share * trees * 2**depth))

@@ -243,6 +243,13 @@ def test_neighbours_match_brute_force_on_a_small_table(spark):
         assert [row.vec_id for row in sorted(found, key=lambda row: row.rank) if row.query_id == query] == expected
 
 
+def test_one_longer_vector_does_not_hide_the_others(spark):
+    vectors = np.random.default_rng(13).normal(size=(30, 8))
+    rows = [(i, v.tolist()) for i, v in enumerate(vectors)] + [(100, [1.0] * 9)]
+    found = nearest_neighbours(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), "vec_id % 10 = 0").collect()
+    assert Counter(row.query_id for row in found) == {0: 5, 10: 5, 20: 5}
+
+
 def test_alignment_increases_and_notices_are_found(spark):
     pairs = aligned("x the big red fox y".split(), "the red fox z".split())
     assert pairs == [(1, 0), (3, 1), (4, 2)]
