@@ -12,12 +12,15 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from courtline.llm.bit_clusters import cluster_vectors
 from courtline.llm.byte_bpe import encode_and_decode, read_ranks
 from courtline.llm.language_model import score_texts
 from courtline.llm.licenses import find_licenses
 from courtline.llm.line_quality import apply_line_rules
+from courtline.llm.near_copies import near_copies
 from courtline.llm.neighbours import nearest_neighbours
 from courtline.llm.packing import packed_documents
+from courtline.llm.phrases import find_phrases
 from courtline.llm.repeats import without_repeats
 from courtline.llm.shingle_join import similar_documents
 from courtline.llm.toxicity import learn_lexicon, score_toxicity
@@ -107,3 +110,18 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
 def license_notices(spark: SparkSession, folder: str) -> DataFrame:
     """License notices in all texts."""
     return find_licenses(table(spark, folder, "documents"))
+
+
+def clustered_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The cluster of each vector after ten rounds with eight centroids, in exact arithmetic."""
+    return cluster_vectors(table(spark, folder, "embeddings"), clusters=8, rounds=10, scale=1024, seed=3)
+
+
+def near_copy_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents linked by 85 % similarity of their three-word shingles, and the one kept of each."""
+    return near_copies(table(spark, folder, "documents"), words=3, percent=85)
+
+
+def collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 phrases per language whose words belong together most."""
+    return find_phrases(table(spark, folder, "documents"), longest=3, least=10, covered=50, top=2000)
