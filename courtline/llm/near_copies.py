@@ -9,8 +9,8 @@ confirmed on their whole sets.
 With 25 bands, a pair of similarity 0.85 is missed about once in two million pairs, and a
 more similar one less often.
 
-Large families of near copies would make all their pairs meet. So links to one document of
-each meeting place come first, and later only pairs from different families are compared.
+Large families of near copies would make all their pairs meet. So each document is first
+compared with one that it meets, and later only documents of different families are.
 """
 
 from __future__ import annotations
@@ -34,7 +34,7 @@ TAIL, MANTISSA = 57, 10
 #: How far below the wanted similarity an estimate may lie, in standard deviations, for the pair to be confirmed.
 SLACK = 5
 #: Documents of a meeting place that are compared in one step.
-BLOCK = 1000
+BLOCK = 500
 
 #: Where an empty bucket looks for a register to borrow: the same order for all documents.
 _rng = np.random.default_rng(17)
@@ -84,35 +84,47 @@ def may_be_similar(
     return fit & (estimate >= wanted - SLACK * np.sqrt(wanted * (1 - wanted) / REGISTERS))
 
 
-def first_common_band(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """The first band in which each pair of sketches agrees."""
-    same = (left == right)[:, : BANDS * BAND].reshape(-1, BANDS, BAND).all(axis=2)
-    return same.argmax(axis=1)
+def linked(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
+    """Whether two whole sets, in ascending order, have a similarity of ``percent`` / 100 or more."""
+    shared = len(np.intersect1d(a, b, assume_unique=True))
+    return 100 * shared >= percent * (len(a) + len(b) - shared)
 
 
-def compared(a: list[tuple], b: list[tuple] | None, band: int, percent: int) -> Iterator[tuple[int, int]]:
-    """Pairs of (id, family, size, registers) rows from different families that may be similar.
+class Side:
+    """Documents of one block: ids, families, sizes, sketches and whole sets."""
 
-    Of the places where a pair meets, only that of its first common band gives it. Without
-    ``b``, the rows are compared among themselves.
+    def __init__(self, rows: list[tuple]) -> None:
+        ids, families, sizes, registers, members = zip(*rows, strict=True)
+        self.ids, self.families, self.sizes = map(np.array, (ids, families, sizes))
+        self.registers = np.frombuffer(b"".join(registers), "<u2").reshape(-1, REGISTERS)
+        self.members = [np.frombuffer(x, np.uint64) for x in members]
+
+
+def joining_links(a: Side, b: Side, band: int, percent: int) -> Iterator[tuple[int, int]]:
+    """Links that join families of the two blocks, which may be one and the same.
+
+    Documents whose families are joined already are not compared, so there are fewer links
+    than documents. A pair that meets in several places is compared at its first common band.
     """
-    def columns(rows: list[tuple]) -> tuple[np.ndarray, ...]:
-        ids, families, sizes, registers = zip(*rows, strict=True)
-        return (*map(np.array, (ids, families, sizes)), np.frombuffer(b"".join(registers), "<u2").reshape(-1, REGISTERS))
-
-    left = columns(a)
-    right = left if b is None else columns(b)
-    for i in range(len(a)):
-        rest = slice(i + 1 if b is None else 0, None)
-        ids, families, sizes, registers = (x[rest] for x in right)
-        # Equal registers are counted first: cheap, and few pairs have enough of them.
-        near = np.flatnonzero((families != left[1][i]) & ((registers == left[3][i]).sum(axis=1) * 200 > percent * REGISTERS))
+    for i in range(len(a.ids)):
+        start = i + 1 if a is b else 0
+        registers = b.registers[start:]
+        same = registers == a.registers[i]
+        equal = same.sum(axis=1)
+        near = np.flatnonzero((b.families[start:] != a.families[i]) & (200 * equal > percent * REGISTERS))
         if not len(near):
             continue
-        own = np.broadcast_to(left[3][i], (len(near), REGISTERS))
-        fit = may_be_similar(own, registers[near], np.full(len(near), left[2][i]), sizes[near], percent)
-        fit &= first_common_band(own, registers[near]) == band
-        yield from ((int(left[0][i]), int(other)) for other in ids[near[fit]])
+        fit = may_be_similar(
+            a.registers[i], registers[near], np.full(len(near), a.sizes[i]), b.sizes[start:][near], percent
+        )
+        fit &= same[near, : BANDS * BAND].reshape(-1, BANDS, BAND).all(axis=2).argmax(axis=1) == band
+        near = near[fit]
+        for j in near[np.argsort(-equal[near], kind="stable")] + start:
+            own, other = a.families[i], b.families[j]
+            if own != other and linked(a.members[i], b.members[j], percent):
+                yield int(a.ids[i]), int(b.ids[j])
+                for side in (a, b):
+                    side.families[side.families == other] = own
 
 
 def near_copies(
@@ -144,20 +156,6 @@ def near_copies(
     firsts = all_rows.where("n > 0").groupBy("class").agg(F.min("id").alias("id"))
     classes = scratch.table(all_rows.join(firsts.select("id"), "id", "semi"))
 
-    def confirmed(pairs: DataFrame) -> DataFrame:
-        """The pairs ``(a, b)`` that are similar by their whole sets."""
-        def whole(rows: Iterator[tuple]) -> Iterator[tuple]:
-            for row, text in rows:
-                yield row, shingles(text, words).view(np.int64)
-
-        ids = scratch.table(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct())
-        sets = scratch.table(map_batches(texts.join(small_enough(ids), "id"), whole, "id long, members array<long>"))
-        left, right = (sets.select(F.col("id").alias(x), F.col("members").alias(f"set_{x}")) for x in "ab")
-        shared = F.size(F.array_intersect("set_a", "set_b"))
-        both = F.size("set_a") + F.size("set_b") - F.col("shared")
-        joined = pairs.join(left, "a").join(right, "b").withColumn("shared", shared)
-        return scratch.table(joined.where(100 * F.col("shared") >= percent * both).select("a", "b"))
-
     bands = F.transform(
         F.sequence(F.lit(0), F.lit(BANDS - 1)),
         lambda i: F.xxhash64(i, F.substring("registers", i * 2 * BAND + 1, F.lit(2 * BAND))),
@@ -166,25 +164,37 @@ def near_copies(
     places = meeting.groupBy("place").agg(F.count("*").alias("n"), F.min("id").alias("center")).where("n > 1")
     met = scratch.table(meeting.join(places.select("place", "center"), "place"))
 
-    sketches = classes.select("id", "n", "registers")
-    left, right = (sketches.select(*(F.col(c).alias(f"{c}_{x}") for c in sketches.columns)) for x in "ab")
+    def whole(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for row, text in rows:
+            found = shingles(text, words)
+            yield row, len(found), sketch(found).tobytes(), found.tobytes()
+
+    ids = scratch.table(met.select("id").distinct())
+    sets = scratch.table(
+        map_batches(texts.join(small_enough(ids), "id"), whole, "id long, n long, registers binary, members binary")
+    )
 
-    def promising(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for a, b, n_a, own, n_b, other in rows:
+    def confirmed(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for a, b, *known in rows:
+            (n_a, own, members_a), (n_b, other, members_b) = known[:3], known[3:]
             own, other = (np.frombuffer(x, "<u2") for x in (own, other))
-            if may_be_similar(own, other, np.array(n_a), np.array(n_b), percent):
+            if may_be_similar(own, other, np.array(n_a), np.array(n_b), percent) and linked(
+                np.frombuffer(members_a, np.uint64), np.frombuffer(members_b, np.uint64), percent
+            ):
                 yield a, b
 
-    near = met.where("id <> center").select(F.col("center").alias("id_a"), F.col("id").alias("id_b")).distinct()
-    near = near.join(left, "id_a").join(right, "id_b").select("id_a", "id_b", "n_a", "registers_a", "n_b", "registers_b")
-    links = confirmed(scratch.table(map_batches(near, promising, "a long, b long")))
+    # One link a document: to the first center among its places, which the members of a family mostly share.
+    near = met.where("id <> center").groupBy("id").agg(F.min("center").alias("id_a")).withColumnRenamed("id", "id_b")
+    left, right = (sets.select(*(F.col(c).alias(f"{c}_{x}") for c in sets.columns)) for x in "ab")
+    facts = [f"{c}_{x}" for x in "ab" for c in ("n", "registers", "members")]
+    near = near.join(left, "id_a").join(right, "id_b").select("id_a", "id_b", *facts)
+    links = scratch.table(map_batches(near, confirmed, "a long, b long"))
 
     family = components(links)
     members = scratch.table(
         met.join(family, "id", "left").select("place", "band", "id", F.coalesce("component", "id").alias("family"))
     )
-    candidates = scratch.table(_between_families(members, sketches, percent))
-    component = components(links.union(confirmed(candidates)))
+    component = components(links.union(scratch.table(_between_families(members, sets, percent))))
 
     of_class = classes.select("class", "id").join(component, "id", "left").select(
         "class", F.coalesce("component", "id").alias("component")
@@ -201,8 +211,8 @@ def near_copies(
     ))
 
 
-def _between_families(members: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
-    """Pairs ``(a, b)`` of documents that meet in a place, belong to different families and may be similar.
+def _between_families(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links ``(a, b)`` that join the families which meet in each place.
 
     The largest family of a place needs no comparison with itself, however large. The
     others are dealt into blocks, and each pair of blocks is a cell of its own, so a
@@ -236,11 +246,10 @@ def _between_families(members: DataFrame, sketches: DataFrame, percent: int) ->
             sides: dict[int, list[tuple]] = {}
             for row in cell:
                 sides.setdefault(row[4], []).append(row[5:])
-            if low == high:
-                yield from compared(sides[low], None, band, percent)
-            elif len(sides) == 2:
-                yield from compared(sides[low], sides[high], band, percent)
+            if low in sides and high in sides:
+                first = Side(sides[low])
+                yield from joining_links(first, first if low == high else Side(sides[high]), band, percent)
 
     cell = ["place", "band", "low", "high"]
-    joined = cells.join(sketches, "id").select(*cell, "own", "id", "family", "n", "registers")
+    joined = cells.join(sets, "id").select(*cell, "own", "id", "family", "n", "registers", "members")
     return map_batches(joined.repartition(*cell).sortWithinPartitions(*cell), paired, "a long, b long")
