@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from hashlib import md5
-from itertools import groupby
+from itertools import compress, groupby, islice
 from operator import itemgetter
 
 import numpy as np
@@ -35,10 +35,16 @@ TAIL, MANTISSA = 57, 10
 SLACK = 5
 #: Documents of a meeting place that are compared in one step.
 BLOCK = 500
+#: Pairs whose sketches are compared at once.
+STEP = 20_000
+#: So many pairs of two blocks are confirmed one by one, and more at once, with so many shingles at a time.
+FEW, COLUMNS = 100, 4096
 
 #: Where an empty bucket looks for a register to borrow: the same order for all documents.
 _rng = np.random.default_rng(17)
 BORROW = np.stack([_rng.permutation(REGISTERS) for _ in range(REGISTERS)])
+#: Numbers that turn a band's registers into one 64-bit code.
+BAND_CODES = _rng.integers(1, 2**63, BAND, np.uint64) * np.uint64(2) + np.uint64(1)
 
 
 def sketch(found: np.ndarray) -> np.ndarray:
@@ -65,23 +71,24 @@ def chance(sizes: np.ndarray, others: np.ndarray) -> np.ndarray:
     has. Within one octave of values, all registers have the same width.
     """
     a, b = (np.maximum(n / REGISTERS, 1.0)[..., None] for n in (sizes, others))
-    high = 0.5 ** np.arange(TAIL + 1)
+    high = 0.5 ** np.arange(32)
     width = high / 2 / (1 << MANTISSA)
     both = a + b
     return (a * b * width / both * (np.exp(-both * high / 2) - np.exp(-both * high))).sum(axis=-1)
 
 
-def may_be_similar(
-    left: np.ndarray, right: np.ndarray, sizes: np.ndarray, others: np.ndarray, percent: int
-) -> np.ndarray:
-    """True for pairs of sketches whose corrected estimate and sizes allow the similarity."""
+def lowest_estimate(percent: int) -> float:
+    """The estimate that a pair of the wanted similarity practically always reaches."""
     wanted = percent / 100
-    # Sizes alone bound the similarity by the smaller over the larger.
-    fit = 100 * np.minimum(sizes, others) >= percent * np.maximum(sizes, others)
-    equal = (left == right).mean(axis=-1)
+    return wanted - SLACK * (wanted * (1 - wanted) / REGISTERS) ** 0.5
+
+
+def similarity(left: np.ndarray, right: np.ndarray, sizes: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """The estimated similarity of each pair of sketches, corrected for registers that agree by chance."""
+    equal = (left == right).mean(axis=1)
     by_chance = chance(sizes, others)
-    estimate = (equal - by_chance) / (1 - by_chance)
-    return fit & (estimate >= wanted - SLACK * np.sqrt(wanted * (1 - wanted) / REGISTERS))
+    # Sizes alone bound the similarity by the smaller over the larger.
+    return np.minimum((equal - by_chance) / (1 - by_chance), np.minimum(sizes, others) / np.maximum(sizes, others))
 
 
 def linked(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
@@ -90,41 +97,88 @@ def linked(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
     return 100 * shared >= percent * (len(a) + len(b) - shared)
 
 
+def overlaps(a: list[np.ndarray], b: list[np.ndarray]) -> np.ndarray:
+    """How many members each set of ``a`` shares with each of ``b``, by products of 0-1 matrices."""
+    flat = [np.concatenate(sets) for sets in (a, b)]
+    common = np.intersect1d(*map(np.unique, flat), assume_unique=True)
+    found = np.zeros((len(a), len(b)), np.int64)
+    if not len(common):
+        return found
+    marks = []
+    for values, sets in zip(flat, (a, b), strict=True):
+        column = np.minimum(np.searchsorted(common, values), len(common) - 1)
+        row = np.repeat(np.arange(len(sets)), list(map(len, sets)))[common[column] == values]
+        column = column[common[column] == values]
+        order = np.argsort(column)
+        marks.append((row[order], column[order]))
+    for start in range(0, len(common), COLUMNS):
+        halves = []
+        for (row, column), sets in zip(marks, (a, b), strict=True):
+            own = slice(*np.searchsorted(column, (start, start + COLUMNS)))
+            half = np.zeros((len(sets), COLUMNS), np.float32)
+            half[row[own], column[own] - start] = 1
+            halves.append(half)
+        found += (halves[0] @ halves[1].T).astype(np.int64)
+    return found
+
+
 class Side:
-    """Documents of one block: ids, families, sizes, sketches and whole sets."""
+    """Documents of one block: ids, families, sizes, sketches, the codes of their bands, and whole sets."""
 
     def __init__(self, rows: list[tuple]) -> None:
-        ids, families, sizes, registers, members = zip(*rows, strict=True)
-        self.ids, self.families, self.sizes = map(np.array, (ids, families, sizes))
+        ids, self.families, sizes, registers, members = map(list, zip(*rows, strict=True))
+        self.ids, self.sizes = ids, np.array(sizes)
         self.registers = np.frombuffer(b"".join(registers), "<u2").reshape(-1, REGISTERS)
+        self.bands = self.registers[:, : BANDS * BAND].reshape(-1, BANDS, BAND) @ BAND_CODES
         self.members = [np.frombuffer(x, np.uint64) for x in members]
 
 
+def promising(a: Side, b: Side, band: int, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Which documents of two blocks may be similar, the likeliest first, if this is their first common band."""
+    fresh = np.not_equal.outer(np.array(a.families), np.array(b.families))
+    if a is b:
+        fresh &= np.tri(len(a.ids), k=-1, dtype=bool).T
+    for earlier in range(band):
+        if not fresh.any():
+            break
+        fresh &= np.not_equal.outer(a.bands[:, earlier], b.bands[:, earlier])
+    left, right = np.nonzero(fresh)
+    found = [(left[:0], right[:0], np.empty(0))]
+    for start in range(0, len(left), STEP):
+        i, j = left[start : start + STEP], right[start : start + STEP]
+        estimate = similarity(a.registers[i], b.registers[j], a.sizes[i], b.sizes[j])
+        fit = estimate >= lowest_estimate(percent)
+        found.append((i[fit], j[fit], estimate[fit]))
+    left, right, estimate = map(np.concatenate, zip(*found, strict=True))
+    order = np.argsort(-estimate, kind="stable")
+    return left[order], right[order]
+
+
 def joining_links(a: Side, b: Side, band: int, percent: int) -> Iterator[tuple[int, int]]:
     """Links that join families of the two blocks, which may be one and the same.
 
-    Documents whose families are joined already are not compared, so there are fewer links
+    A link between families that others join already is left out, so there are fewer links
     than documents. A pair that meets in several places is compared at its first common band.
     """
-    for i in range(len(a.ids)):
-        start = i + 1 if a is b else 0
-        registers = b.registers[start:]
-        same = registers == a.registers[i]
-        equal = same.sum(axis=1)
-        near = np.flatnonzero((b.families[start:] != a.families[i]) & (200 * equal > percent * REGISTERS))
-        if not len(near):
-            continue
-        fit = may_be_similar(
-            a.registers[i], registers[near], np.full(len(near), a.sizes[i]), b.sizes[start:][near], percent
-        )
-        fit &= same[near, : BANDS * BAND].reshape(-1, BANDS, BAND).all(axis=2).argmax(axis=1) == band
-        near = near[fit]
-        for j in near[np.argsort(-equal[near], kind="stable")] + start:
-            own, other = a.families[i], b.families[j]
-            if own != other and linked(a.members[i], b.members[j], percent):
-                yield int(a.ids[i]), int(b.ids[j])
-                for side in (a, b):
-                    side.families[side.families == other] = own
+    left, right = promising(a, b, band, percent)
+    if len(left) > FEW:
+        (rows, i), (columns, j) = (np.unique(side, return_inverse=True) for side in (left, right))
+        shared = overlaps([a.members[row] for row in rows], [b.members[column] for column in columns])[i, j]
+        fit = 100 * shared >= percent * (a.sizes[left] + b.sizes[right] - shared)
+    else:
+        fit = [linked(a.members[i], b.members[j], percent) for i, j in zip(left, right, strict=True)]
+    joined: dict[int, int] = {}
+
+    def root(family: int) -> int:
+        while family in joined:
+            family = joined[family]
+        return family
+
+    for i, j in zip(*(list(compress(side.tolist(), fit)) for side in (left, right)), strict=True):
+        own, other = root(a.families[i]), root(b.families[j])
+        if own != other:
+            joined[max(own, other)] = min(own, other)
+            yield a.ids[i], b.ids[j]
 
 
 def near_copies(
@@ -169,32 +223,42 @@ def near_copies(
             found = shingles(text, words)
             yield row, len(found), sketch(found).tobytes(), found.tobytes()
 
-    ids = scratch.table(met.select("id").distinct())
-    sets = scratch.table(
-        map_batches(texts.join(small_enough(ids), "id"), whole, "id long, n long, registers binary, members binary")
-    )
+    def sets_of(ids: DataFrame) -> DataFrame:
+        """Sizes, sketches and whole sets of the rows with these ids."""
+        chosen = texts.join(small_enough(scratch.table(ids.distinct())), "id")
+        return scratch.table(map_batches(chosen, whole, "id long, n long, registers binary, members binary"))
+
+    def estimated(rows: Iterator[tuple]) -> Iterator[tuple]:
+        while held := list(islice(rows, STEP)):
+            a, b, n_a, own, n_b, other = zip(*held, strict=True)
+            own, other = (np.frombuffer(b"".join(x), "<u2").reshape(-1, REGISTERS) for x in (own, other))
+            fit = similarity(own, other, np.array(n_a), np.array(n_b)) >= lowest_estimate(percent)
+            yield from compress(zip(a, b, strict=True), fit)
 
     def confirmed(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for a, b, *known in rows:
-            (n_a, own, members_a), (n_b, other, members_b) = known[:3], known[3:]
-            own, other = (np.frombuffer(x, "<u2") for x in (own, other))
-            if may_be_similar(own, other, np.array(n_a), np.array(n_b), percent) and linked(
-                np.frombuffer(members_a, np.uint64), np.frombuffer(members_b, np.uint64), percent
-            ):
+        for a, b, *members in rows:
+            if linked(*(np.frombuffer(x, np.uint64) for x in members), percent):
                 yield a, b
 
+    def beside(pairs: DataFrame, facts: DataFrame) -> DataFrame:
+        """The pairs ``(a, b)`` with the facts of both."""
+        for x in "ab":
+            pairs = pairs.join(facts.select(F.col("id").alias(x), *(F.col(c).alias(c + x) for c in facts.columns[1:])), x)
+        return pairs.select("a", "b", *(c + x for x in "ab" for c in facts.columns[1:]))
+
     # One link a document: to the first center among its places, which the members of a family mostly share.
-    near = met.where("id <> center").groupBy("id").agg(F.min("center").alias("id_a")).withColumnRenamed("id", "id_b")
-    left, right = (sets.select(*(F.col(c).alias(f"{c}_{x}") for c in sets.columns)) for x in "ab")
-    facts = [f"{c}_{x}" for x in "ab" for c in ("n", "registers", "members")]
-    near = near.join(left, "id_a").join(right, "id_b").select("id_a", "id_b", *facts)
-    links = scratch.table(map_batches(near, confirmed, "a long, b long"))
+    near = met.where("id <> center").groupBy("id").agg(F.min("center").alias("a")).select("a", F.col("id").alias("b"))
+    near = scratch.table(map_batches(beside(near, classes.select("id", "n", "registers")), estimated, "a long, b long"))
+    sets = sets_of(near.select(F.explode(F.array("a", "b")).alias("id")))
+    links = scratch.table(map_batches(beside(near, sets.select("id", "members")), confirmed, "a long, b long"))
 
     family = components(links)
     members = scratch.table(
         met.join(family, "id", "left").select("place", "band", "id", F.coalesce("component", "id").alias("family"))
     )
-    component = components(links.union(scratch.table(_between_families(members, sets, percent))))
+    cells = scratch.table(_cells(members))
+    joining = scratch.table(_between_families(cells, sets_of(cells.select("id")), percent))
+    component = components(links.union(joining))
 
     of_class = classes.select("class", "id").join(component, "id", "left").select(
         "class", F.coalesce("component", "id").alias("component")
@@ -211,8 +275,12 @@ def near_copies(
     ))
 
 
-def _between_families(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links ``(a, b)`` that join the families which meet in each place.
+#: What tells cells apart: a place, its band, and the two blocks that meet.
+CELL = ("place", "band", "low", "high")
+
+
+def _cells(members: DataFrame) -> DataFrame:
+    """The members of places where several families meet, dealt into pairs of blocks to compare.
 
     The largest family of a place needs no comparison with itself, however large. The
     others are dealt into blocks, and each pair of blocks is a cell of its own, so a
@@ -237,10 +305,13 @@ def _between_families(members: DataFrame, sets: DataFrame, percent: int) -> Data
     outer = F.sequence(F.lit(0), F.col("outer") - 1)
     inner = F.transform(F.sequence(F.lit(0), F.col("inner") - 1), lambda i: i + F.col("outer"))
     partners = F.when(F.col("is_main"), outer).otherwise(F.concat(outer, inner))
-    cells = dealt.select("place", "band", "id", "family", "own", F.explode(partners).alias("other")).select(
+    return dealt.select("place", "band", "id", "family", "own", F.explode(partners).alias("other")).select(
         "place", "band", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "own", "id", "family"
     )
 
+
+def _between_families(cells: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links ``(a, b)`` that join the families which meet in each cell."""
     def paired(rows: Iterator[tuple]) -> Iterator[tuple]:
         for (_, band, low, high), cell in groupby(rows, key=itemgetter(0, 1, 2, 3)):
             sides: dict[int, list[tuple]] = {}
@@ -250,6 +321,5 @@ def _between_families(members: DataFrame, sets: DataFrame, percent: int) -> Data
                 first = Side(sides[low])
                 yield from joining_links(first, first if low == high else Side(sides[high]), band, percent)
 
-    cell = ["place", "band", "low", "high"]
-    joined = cells.join(sets, "id").select(*cell, "own", "id", "family", "n", "registers", "members")
-    return map_batches(joined.repartition(*cell).sortWithinPartitions(*cell), paired, "a long, b long")
+    joined = cells.join(sets, "id").select(*CELL, "own", "id", "family", "n", "registers", "members")
+    return map_batches(joined.repartition(*CELL).sortWithinPartitions(*CELL), paired, "a long, b long")

@@ -178,6 +178,13 @@ def made_up_copies() -> list[str | None]:
     return texts
 
 
+def test_matrix_products_count_shared_members(monkeypatch):
+    monkeypatch.setattr(copies, "COLUMNS", 16)
+    rng = np.random.default_rng(4)
+    a, b = ([np.unique(rng.integers(0, 300, rng.integers(1, 90), np.uint64)) for _ in range(n)] for n in (12, 7))
+    assert copies.overlaps(a, b).tolist() == [[len(np.intersect1d(x, y)) for y in b] for x in a]
+
+
 @pytest.mark.parametrize("block", [1000, 7])
 def test_near_copies_match_plain_comparison(spark, block, monkeypatch):
     monkeypatch.setattr(copies, "BLOCK", block)
