@@ -183,6 +183,13 @@ def clean_player_box(spark: SparkSession, raw_player: DataFrame, schedules: Data
     return _player_projection(kept)
 
 
+def counting_team_lines(spark: SparkSession, raw_team: DataFrame, schedules: DataFrame | None,
+                        seasons: Iterable[int] | None = None) -> DataFrame:
+    """Raw regular-season team lines between real teams, repeats included; ``raw_team`` may be a stream."""
+    excluded = non_counting_games(spark, schedules, seasons) if schedules is not None else None
+    return _keep(_prepared(raw_team, seasons, athlete=False), _team_keeps(), excluded)
+
+
 def clean_team_box(spark: SparkSession, raw_team: DataFrame, schedules: DataFrame | None,
                    seasons: Iterable[int] | None = None) -> DataFrame:
     """Regular-season team lines between real teams, each distinct row once.
@@ -192,11 +199,8 @@ def clean_team_box(spark: SparkSession, raw_team: DataFrame, schedules: DataFram
     colours as given, turning null or empty colours into null. Originals are
     kept. The result is hash-partitioned by (season, game_id).
     """
-    excluded = non_counting_games(spark, schedules, seasons) if schedules is not None else None
-    rows = _prepared(raw_team, seasons, athlete=False)
-    kept = _keep(rows, _team_keeps(), excluded)
-    kept = kept.repartition("season", "game_id").dropDuplicates()
-    return _team_projection(kept)
+    kept = counting_team_lines(spark, raw_team, schedules, seasons)
+    return _team_projection(kept.repartition("season", "game_id").dropDuplicates())
 
 
 def _first_reason(rules) -> Column:
@@ -207,7 +211,7 @@ def _first_reason(rules) -> Column:
 
 
 def _tallies(rows: DataFrame, rules, excluded: DataFrame | None, clean: DataFrame,
-             table_name: str) -> DataFrame:
+             table_name: str, by: tuple[str, ...] = ("season",)) -> DataFrame:
     if excluded is not None:
         marked = excluded.withColumn("__non_counting", F.lit(True))
         rows = rows.join(marked,
@@ -224,37 +228,41 @@ def _tallies(rows: DataFrame, rules, excluded: DataFrame | None, clean: DataFram
         tagged.where(F.col("drop_reason").isNotNull())
         .groupBy(*columns, "drop_reason")
         .agg(F.count(F.lit(1)).alias("copies"))
-        .groupBy("season", "drop_reason")
+        .groupBy(*by, "drop_reason")
         .agg(F.count(F.lit(1)).alias("distinct_rows"), F.sum("copies").alias("raw_rows"))
     )
-    by_reason = dropped.select("season", F.col("drop_reason").alias("reason"),
+    by_reason = dropped.select(*by, F.col("drop_reason").alias("reason"),
                                F.col("distinct_rows").alias("rows"))
-    repeated_dropped = dropped.select("season", (F.col("raw_rows") - F.col("distinct_rows")).alias("rows"))
+    repeated_dropped = dropped.select(*by, (F.col("raw_rows") - F.col("distinct_rows")).alias("rows"))
 
     # Kept rows: repeats are the raw kept rows less the distinct clean rows.
     kept_raw = (tagged.where(F.col("drop_reason").isNull())
-                .groupBy("season").agg(F.count(F.lit(1)).alias("raw_rows")))
-    kept_clean = clean.groupBy("season").agg(F.count(F.lit(1)).alias("clean_rows"))
-    repeated_kept = kept_raw.join(kept_clean, "season", "left").select(
-        "season", (F.col("raw_rows") - F.coalesce("clean_rows", F.lit(0))).alias("rows"))
+                .groupBy(*by).agg(F.count(F.lit(1)).alias("raw_rows")))
+    kept_clean = clean.groupBy(*by).agg(F.count(F.lit(1)).alias("clean_rows"))
+    repeated_kept = kept_raw.join(kept_clean, list(by), "left").select(
+        *by, (F.col("raw_rows") - F.coalesce("clean_rows", F.lit(0))).alias("rows"))
 
     repeated = (repeated_dropped.unionByName(repeated_kept)
-                .groupBy("season").agg(F.sum("rows").alias("rows"))
+                .groupBy(*by).agg(F.sum("rows").alias("rows"))
                 .withColumn("reason", F.lit("repeated")))
     return (
         repeated.unionByName(by_reason)
         .where(F.col("rows") > 0)
-        .select("season", F.lit(table_name).alias("table_name"), "reason",
+        .select(*by, F.lit(table_name).alias("table_name"), "reason",
                 F.col("rows").cast("long").alias("rows"))
     )
 
 
 def player_drop_counts(spark: SparkSession, raw_player: DataFrame, schedules: DataFrame | None,
-                       clean_player: DataFrame, seasons: Iterable[int] | None = None) -> DataFrame:
-    """Raw player rows removed by each rule, per season: (season, table_name, reason, rows)."""
+                       clean_player: DataFrame, seasons: Iterable[int] | None = None,
+                       by: tuple[str, ...] = ("season",)) -> DataFrame:
+    """Raw player rows removed by each rule, per season: (season, table_name, reason, rows).
+
+    ``by`` names finer groups: columns of both the raw and the clean rows.
+    """
     excluded = non_counting_games(spark, schedules, seasons) if schedules is not None else None
     rows = _prepared(raw_player, seasons, athlete=True)
-    return _tallies(rows, _player_rules, excluded, clean_player, "player_box")
+    return _tallies(rows, _player_rules, excluded, clean_player, "player_box", by)
 
 
 def team_drop_counts(spark: SparkSession, raw_team: DataFrame, schedules: DataFrame | None,

@@ -18,7 +18,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtline.operators import cleaning, notes, publish, quality, ratings, stints, validation
+from courtline.operators import cleaning, notes, publish, quality, ratings, reliability, stints, strength, validation
 from courtline.schemas import BROADCAST_THRESHOLD_BYTES
 from courtline.sources import scans
 from courtline.sources.audit import source_audit
@@ -231,6 +231,14 @@ class Feed:
     def team_ratings(self) -> DataFrame:
         return self._keep(ratings.team_ratings(self.paired), reliable=True)
 
+    @cached_property
+    def adjusted_team_ratings(self) -> DataFrame:
+        return strength.adjusted_team_ratings(self.paired)
+
+    @cached_property
+    def team_rating_history(self) -> DataFrame:
+        return strength.team_rating_history(self.paired)
+
     @cached_property
     def team_box_totals(self) -> DataFrame:
         return ratings.team_box_totals(self.clean_team)
@@ -276,6 +284,13 @@ class Feed:
     def stint_ratings(self) -> DataFrame:
         return self._keep(ratings.stint_ratings(self.rated_stints), reliable=True)
 
+    @cached_property
+    def shrunk_stint_ratings(self) -> DataFrame:
+        halves = ratings.player_totals(reliability.stint_halves(self.sequenced), [
+            "season", "athlete_id", "team_id", "stint_id", "half"])
+        constants = reliability.stabilization(ratings.rated_players(halves, self.team_context))
+        return self._keep(reliability.shrunk_ratings(self.stint_ratings, constants, self.league_ratings))
+
     @cached_property
     def offense_detail(self) -> DataFrame:
         return ratings.player_offense_detail(self.rated_players)

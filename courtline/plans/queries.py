@@ -16,14 +16,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtline.operators import quality
+from courtline.operators.reliability import rating_outliers as outliers
 from courtline.plans import feed as feeds
+from courtline.plans.backfill import snapshot_backfill as backfill
 from courtline.plans.feed import Feed, checkpoint_dir
 from courtline.plans.ingest import restart_check, season_ingest_run
-from courtline.sources import audit, sinks
+from courtline.sources import audit, scans, sinks
+from courtline.streaming import standings
 
 # Labels a run is published under when the caller gives none.
 DEFAULT_AS_OF = "2026-08-16"
 DEFAULT_PROVIDER = "feed"
+# Files that a stream over a folder takes at once.
+FILES_PER_BATCH = 64
 
 
 # The feed of the most recent named query, whose cached frames are released
@@ -44,6 +49,15 @@ def _feed(spark: SparkSession, folder: str) -> Feed:
     return feed
 
 
+def _league(spark: SparkSession, folder: str) -> Feed:
+    """The feed of whole seasons that lies beside the scattered games, in tables named ``league_``."""
+    while _LAST:
+        _LAST.pop().release()
+    feed = Feed(spark, scans.RawTables.load(spark, folder, "league_"), persist=True)
+    _LAST.append(feed)
+    return feed
+
+
 def _plain(spark: SparkSession, folder: str) -> Feed:
     """A feed for queries that read each frame once: nothing is cached, and scans are pruned to what they need."""
     return Feed.load(spark, folder)
@@ -329,6 +343,40 @@ def publish_restart(spark: SparkSession, folder: str) -> DataFrame:
                          output_root(spark, "whole"), DEFAULT_AS_OF, DEFAULT_PROVIDER)
 
 
+def adjusted_team_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    return _plain(spark, folder).adjusted_team_ratings
+
+
+def team_rating_history(spark: SparkSession, folder: str) -> DataFrame:
+    return _plain(spark, folder).team_rating_history
+
+
+def shrunk_stint_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    return _league(spark, folder).shrunk_stint_ratings
+
+
+def rating_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    return outliers(_league(spark, folder).shrunk_stint_ratings)
+
+
+def snapshot_backfill(spark: SparkSession, folder: str) -> DataFrame:
+    """Month-end snapshots of all whole seasons, written and logged in one run."""
+    return backfill(spark, scans.RawTables.load(spark, folder, "league_"), output_root(spark, "backfill"), DEFAULT_PROVIDER)
+
+
+def live_standings(spark: SparkSession, folder: str) -> DataFrame:
+    """Standings after all team lines of the folder have arrived as a stream, a few files at a time."""
+    tables = scans.RawTables.load(spark, folder)
+    lines = spark.readStream.schema(tables.team_box.schema).option("maxFilesPerTrigger", FILES_PER_BATCH)
+    root = output_root(spark, "standings")
+    schedules = tables.schedules if scans.schedule_key(tables.schedules) else None
+    # In braces the name is a pattern, which a stream also takes where it stands for a single file.
+    above, name = scans.table_path(spark, folder, "team_box").rsplit("/", 1)
+    landing = lines.parquet(f"{above}/{{{name}}}")
+    standings.follow_standings(spark, landing, schedules, root).awaitTermination()
+    return standings.standings(spark, root)
+
+
 def reference_sql() -> dict[str, str]:
     """DuckDB SQL stating what some queries return, keyed by query name.
 

@@ -26,17 +26,24 @@ from courtline.schemas import (
 TABLE_NAMES = ("player_box", "team_box", "schedules", "player_core", "landing_files")
 
 
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame | None:
-    """Read ``<root>/<name>.parquet`` (a file or a folder of parts); None if absent."""
+def table_path(spark: SparkSession, root: str, name: str) -> str | None:
+    """Where the table lies: ``<root>/<name>.parquet`` (a file or a folder of parts) or ``<root>/<name>``."""
     for path in (f"{root}/{name}.parquet", f"{root}/{name}"):
         try:
-            return spark.read.parquet(path)
+            spark.read.parquet(path)
+            return path
         except AnalysisException as exc:
             if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
                 raise
     return None
 
 
+def read_table(spark: SparkSession, root: str, name: str) -> DataFrame | None:
+    """Read a table of the folder; None if absent."""
+    path = table_path(spark, root, name)
+    return None if path is None else spark.read.parquet(path)
+
+
 @dataclass(frozen=True)
 class RawTables:
     """The raw tables of one feed folder. Dimensions may be absent (None)."""
@@ -48,11 +55,12 @@ class RawTables:
     landing_files: DataFrame | None
 
     @classmethod
-    def load(cls, spark: SparkSession, root: str) -> RawTables:
-        tables = {name: read_table(spark, root, name) for name in TABLE_NAMES}
+    def load(cls, spark: SparkSession, root: str, prefix: str = "") -> RawTables:
+        """The tables of the folder whose names start with ``prefix``."""
+        tables = {name: read_table(spark, root, prefix + name) for name in TABLE_NAMES}
         for name in ("player_box", "team_box"):
             if tables[name] is None:
-                raise FileNotFoundError(f"{root}: no {name} table")
+                raise FileNotFoundError(f"{root}: no {prefix}{name} table")
         return cls(**tables)
 
 
