@@ -252,9 +252,13 @@ def near_copies(
     sets = sets_of(near.select(F.explode(F.array("a", "b")).alias("id")))
     links = scratch.table(map_batches(beside(near, sets.select("id", "members")), confirmed, "a long, b long"))
 
-    family = components(links)
+    # A document's family is the center it links to, or that center's own. Finer families than
+    # there are only mean more comparisons, so the links need not be followed to their ends.
+    up = links.select(F.col("b").alias("id"), F.col("a").alias("center"))
+    above = links.select(F.col("b").alias("center"), F.col("a").alias("top"))
+    family = scratch.table(up.join(above, "center", "left").select("id", F.coalesce("top", "center").alias("family")))
     members = scratch.table(
-        met.join(family, "id", "left").select("place", "band", "id", F.coalesce("component", "id").alias("family"))
+        met.drop("center").join(family, "id", "left").select("place", "band", "id", F.coalesce("family", "id").alias("family"))
     )
     cells = scratch.table(_cells(members))
     joining = scratch.table(_between_families(cells, sets_of(cells.select("id")), percent))
