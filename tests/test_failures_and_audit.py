@@ -5,8 +5,15 @@ import datetime as dt
 import pytest
 
 from courtline.plans import ingest
+from courtline.plans.feed import Feed
 from courtline.sources.audit import listed_seasons
 from courtline.sources.scans import RawTables
+from courtline.sources.sinks import RUN_LOG_SCHEMA
+from test_ingest_run import _league as passing_league
+
+
+LISTING = [dict(path=f"in/{kind}_2026.parquet", modification_time=dt.datetime(2026, 1, 1), length=50_000)
+           for kind in ("player_box", "team_box", "schedule", "player_core")]
 
 
 def test_a_run_that_raises_logs_each_season_as_failed(spark, data_dir, tmp_path, monkeypatch):
@@ -26,6 +33,25 @@ def test_a_run_that_raises_logs_each_season_as_failed(spark, data_dir, tmp_path,
     assert all(before <= line.at <= before + 600 for line in lines)
 
 
+@pytest.mark.parametrize("broken, seasons, expected", [
+    ("source_audit", None, (2026, "fetch", 0, None, None)),
+    ("seasons", [2025, 2026], (2025, "fetch", 0, None, None)),
+    ("seasons", None, (None, "fetch", 0, None, None)),
+    ("snapshot_json", None, (2026, "publish", 30, 0.85, True)),
+])
+def test_the_log_says_how_far_a_run_came(spark, tmp_path, monkeypatch, broken, seasons, expected):
+    def fail(*_):
+        raise OSError("disk is gone")
+
+    monkeypatch.setattr(Feed, broken, property(fail) if broken == "seasons" else fail)
+    with pytest.raises(OSError):
+        ingest.season_ingest_run(spark, passing_league(spark, listing=LISTING), str(tmp_path), "2026-08-16", "made-up", seasons)
+    log = spark.read.schema(RUN_LOG_SCHEMA).json(f"{tmp_path}/run_log").orderBy("season").collect()
+    assert len(log) == len(seasons or [1]) and {line.status for line in log} == {"failed"}
+    line = log[0]
+    assert (line.season, line.error.split(":")[0], line.teams, line.qa_confidence, line.qa_passed) == expected
+
+
 def test_the_audit_takes_seasons_from_exact_names_only(spark):
     listing = spark.createDataFrame(
         [("in/player_box_2024.parquet",), ("schedule_2025.parquet",), ("in/team_box_2026_copy.parquet",), ("in/Team_box_2023.parquet",)],
