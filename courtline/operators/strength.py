@@ -23,7 +23,8 @@ def adjusted_team_ratings(paired: DataFrame) -> DataFrame:
     ``adjusted`` is ``margin`` plus ``schedule``, the mean adjusted rating of the
     opponents over the team's games. Games count whose two lines have a score and whose
     possessions are positive. Ratings of teams that no chain of games links can't be
-    compared; within each linked group they average 0.
+    compared; within each linked group they average 0. Where a line names an opponent whose
+    own line names another, no ratings solve all equations, and the nearest ones are given.
     """
     scores = F.col("team_score") - F.col("opp_team_score")
     meetings = (
@@ -39,16 +40,17 @@ def adjusted_team_ratings(paired: DataFrame) -> DataFrame:
         met, margins = np.zeros((len(teams), len(teams))), np.zeros(len(teams))
         np.add.at(met, (own, other), season["games"])
         np.add.at(margins, own, season["margins"])
-        linked = np.eye(len(teams)) + met > 0
+        linked = np.eye(len(teams)) + met + met.T > 0
         for _ in range(len(teams).bit_length()):
             linked = linked.astype(float) @ linked > 0
         games = met.sum(axis=1)
         # The sum over each linked group, added to its equations, sets the constant that they leave open to 0.
-        adjusted = np.linalg.solve(np.diag(games) - met + linked, margins)
-        schedule = met @ adjusted / games
+        adjusted = np.linalg.lstsq(np.diag(games) - met + linked, margins)[0]
+        rated = games > 0
+        teams, games, margins, adjusted, met = teams[rated], games[rated], margins[rated], adjusted[rated], met[rated] @ adjusted
         return pd.DataFrame({
             "season": season["season"].iloc[0], "team_id": teams, "games": games.astype(int),
-            "margin": margins / games, "schedule": schedule, "adjusted": adjusted,
+            "margin": margins / games, "schedule": met / games, "adjusted": adjusted,
         })
 
     return meetings.groupBy("season").applyInPandas(solved, ADJUSTED_SCHEMA)

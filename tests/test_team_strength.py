@@ -36,6 +36,13 @@ def test_adjusted_ratings_solve_each_seasons_equations(spark):
         assert found[key] == pytest.approx(row, abs=1e-9), key
 
 
+def test_a_line_whose_opponent_met_another_team_does_no_harm(spark):
+    rows = [*_game(2025, 1, 0, 1, 2, 110, 100), _game(2025, 2, 0, 3, 4, 110, 100)[0]]
+    found = adjusted_team_ratings(spark.createDataFrame(rows, PAIRED)).orderBy("team_id").collect()
+    assert [(r.team_id, r.games) for r in found] == [(1, 1), (2, 1), (3, 1)]
+    assert [r.adjusted for r in found[:2]] == pytest.approx([5, -5])
+
+
 def test_history_follows_each_day_and_ends_at_the_seasons_ratings(spark, data_dir):
     feed = Feed.load(spark, f"{data_dir}/sf0.001")
     last = {}
