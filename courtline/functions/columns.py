@@ -11,16 +11,20 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def nan_to_null(df: DataFrame) -> DataFrame:
-    """Treat NaN in every floating column as missing."""
-    return df.select(
-        *[
-            F.nanvl(F.col(f.name), F.lit(None)).alias(f.name)
-            if isinstance(f.dataType, (T.DoubleType, T.FloatType))
-            else F.col(f.name)
-            for f in df.schema.fields
-        ]
-    )
+def _exact(field: T.StructField) -> Column:
+    """The column in a form whose JSON text is equal only for equal values. Adding zero makes -0.0 equal 0.0."""
+    c = F.col(field.name)
+    if isinstance(field.dataType, (T.DoubleType, T.FloatType)):
+        return (c + F.lit(0.0)).alias(field.name)
+    if isinstance(field.dataType, T.TimestampType):
+        return F.unix_micros(c).alias(field.name)
+    return c
+
+
+def with_line_digest(lines: DataFrame) -> DataFrame:
+    """Adds ``line_digest``, 32 bytes that only exact repeats of the whole line share."""
+    text = F.to_json(F.struct(*map(_exact, lines.schema.fields)), {"ignoreNullFields": "false"})
+    return lines.withColumn("line_digest", F.unhex(F.sha2(text, 256)))
 
 
 def sum0(column: str | Column) -> Column:

@@ -15,8 +15,8 @@ keeping a shuffled join when it is large. Only then are rows shuffled to remove
 exact repeats; player rows are hash-partitioned by (season, athlete_id) and
 team rows by (season, game_id), which are the keys of the stint window and
 of the opponent pairing, so those later operators need no further exchange.
-Drop counts shuffle only the dropped rows; repeats among kept rows are the
-difference between the raw kept count and the clean count.
+Drop counts read the raw table once: they shuffle a 32-byte digest of each row
+with its drop reason, and never the row itself.
 """
 
 from __future__ import annotations
@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from courtline.functions.columns import with_line_digest
 from courtline.schemas import (
     NON_COUNTING_TYPE_IDS,
     PLAYER_BOX_FIELDS,
@@ -210,67 +211,49 @@ def _first_reason(rules) -> Column:
     return reason
 
 
-def _tallies(rows: DataFrame, rules, excluded: DataFrame | None, clean: DataFrame,
+def _tallies(rows: DataFrame, rules, excluded: DataFrame | None,
              table_name: str, by: tuple[str, ...] = ("season",)) -> DataFrame:
-    if excluded is not None:
-        marked = excluded.withColumn("__non_counting", F.lit(True))
-        rows = rows.join(marked,
-                         ["season", "game_id"], "left")
-        flag = F.coalesce(F.col("__non_counting"), F.lit(False))
-    else:
+    """Counts every row once: copies beyond the first as repeated, the first under its reason."""
+    rows = with_line_digest(rows)
+    if excluded is None:
         flag = F.lit(False)
-    columns = [c for c in rows.columns if c != "__non_counting"]
-    tagged = rows.withColumn("drop_reason", _first_reason(rules(flag)))
-
-    # Dropped rows: one group per distinct row, so its copies beyond the first
-    # count as repeated and the row itself under its reason.
-    dropped = (
-        tagged.where(F.col("drop_reason").isNotNull())
-        .groupBy(*columns, "drop_reason")
+    else:
+        rows = rows.join(excluded.withColumn("__non_counting", F.lit(True)), ["season", "game_id"], "left")
+        flag = F.coalesce(F.col("__non_counting"), F.lit(False))
+    reasons = (
+        rows.groupBy(*by, "line_digest", _first_reason(rules(flag)).alias("reason"))
         .agg(F.count(F.lit(1)).alias("copies"))
-        .groupBy(*by, "drop_reason")
-        .agg(F.count(F.lit(1)).alias("distinct_rows"), F.sum("copies").alias("raw_rows"))
+        .groupBy(*by, "reason")
+        .agg(F.count(F.lit(1)).alias("lines"), F.sum("copies").alias("copies"))
     )
-    by_reason = dropped.select(*by, F.col("drop_reason").alias("reason"),
-                               F.col("distinct_rows").alias("rows"))
-    repeated_dropped = dropped.select(*by, (F.col("raw_rows") - F.col("distinct_rows")).alias("rows"))
-
-    # Kept rows: repeats are the raw kept rows less the distinct clean rows.
-    kept_raw = (tagged.where(F.col("drop_reason").isNull())
-                .groupBy(*by).agg(F.count(F.lit(1)).alias("raw_rows")))
-    kept_clean = clean.groupBy(*by).agg(F.count(F.lit(1)).alias("clean_rows"))
-    repeated_kept = kept_raw.join(kept_clean, list(by), "left").select(
-        *by, (F.col("raw_rows") - F.coalesce("clean_rows", F.lit(0))).alias("rows"))
-
-    repeated = (repeated_dropped.unionByName(repeated_kept)
-                .groupBy(*by).agg(F.sum("rows").alias("rows"))
-                .withColumn("reason", F.lit("repeated")))
+    repeated = F.struct(F.lit("repeated").alias("reason"), (F.col("copies") - F.col("lines")).alias("rows"))
+    first = F.struct(F.col("reason"), F.col("lines").alias("rows"))
     return (
-        repeated.unionByName(by_reason)
-        .where(F.col("rows") > 0)
-        .select(*by, F.lit(table_name).alias("table_name"), "reason",
-                F.col("rows").cast("long").alias("rows"))
+        reasons.select(*by, F.inline(F.array(repeated, first)))
+        .where(F.col("reason").isNotNull() & (F.col("rows") > 0))
+        .groupBy(*by, F.lit(table_name).alias("table_name"), "reason")
+        .agg(F.sum("rows").alias("rows"))
     )
 
 
 def player_drop_counts(spark: SparkSession, raw_player: DataFrame, schedules: DataFrame | None,
-                       clean_player: DataFrame, seasons: Iterable[int] | None = None,
+                       seasons: Iterable[int] | None = None,
                        by: tuple[str, ...] = ("season",)) -> DataFrame:
     """Raw player rows removed by each rule, per season: (season, table_name, reason, rows).
 
-    ``by`` names finer groups: columns of both the raw and the clean rows.
+    ``by`` names finer groups: columns of the raw rows.
     """
     excluded = non_counting_games(spark, schedules, seasons) if schedules is not None else None
     rows = _prepared(raw_player, seasons, athlete=True)
-    return _tallies(rows, _player_rules, excluded, clean_player, "player_box", by)
+    return _tallies(rows, _player_rules, excluded, "player_box", by)
 
 
 def team_drop_counts(spark: SparkSession, raw_team: DataFrame, schedules: DataFrame | None,
-                     clean_team: DataFrame, seasons: Iterable[int] | None = None) -> DataFrame:
+                     seasons: Iterable[int] | None = None) -> DataFrame:
     """Raw team rows removed by each rule, per season: (season, table_name, reason, rows)."""
     excluded = non_counting_games(spark, schedules, seasons) if schedules is not None else None
     rows = _prepared(raw_team, seasons, athlete=False)
-    return _tallies(rows, _team_rules, excluded, clean_team, "team_box")
+    return _tallies(rows, _team_rules, excluded, "team_box")
 
 
 def turnover_repairs(clean_team: DataFrame) -> DataFrame:

@@ -87,22 +87,13 @@ def snapshot_assemble(seasons: DataFrame, as_of_date: str, provider: str,
                       verdict: DataFrame, flags: DataFrame, notes: DataFrame) -> DataFrame:
     """One snapshot document per season: meta plus the three record lists.
 
-    ``flags`` are the detailed flags; each flag keeps its own extras only.
+    ``flags`` are the detailed flags. Each becomes a variant with its own extras only.
     ``meta.notes`` are the season's intervention notes in order.
     """
-    flag_extras = [c for c in flags.columns if c not in ("season", "ordinal", "check", "severity", "detail")]
-    flag_rows = flags.select(
-        "season", "ordinal",
-        F.struct(
-            F.col("check"), F.col("detail"),
-            F.map_filter(
-                F.create_map(*[x for c in flag_extras
-                               for x in (F.lit(c), F.to_json(F.struct(F.col(c).alias("v"))))]),
-                lambda k, v: v != F.lit("{}"),
-            ).alias("extras"),
-            F.col("severity"),
-        ).alias("f"),
-    ).groupBy("season").agg(by_ordinal(F.collect_list(F.struct("ordinal", "f")), "f").alias("flags"))
+    # Extras differ by check. JSON text leaves out those that a flag lacks.
+    fields = [c for c in flags.columns if c not in ("season", "ordinal")]
+    flag_rows = flags.select("season", "ordinal", F.to_json(F.struct(*fields)).alias("f")).groupBy("season").agg(
+        by_ordinal(F.collect_list(F.struct("ordinal", "f")), "f").alias("flags"))
     note_rows = notes.groupBy("season").agg(by_ordinal(F.collect_list(F.struct(
         "ordinal", F.struct("count", "detail", "kind", "stage").alias("n"))), "n").alias("notes"))
 
@@ -128,7 +119,7 @@ def snapshot_assemble(seasons: DataFrame, as_of_date: str, provider: str,
         F.lit(provider).alias("provider"),
         F.struct(
             F.col("confidence"),
-            F.coalesce("flags", F.array().cast(flag_rows.schema["flags"].dataType)).alias("flags"),
+            F.transform(F.coalesce("flags", F.array().cast("array<string>")), F.parse_json).alias("flags"),
             F.col("passed"),
         ).alias("qa"),
         F.col("season"),
@@ -153,11 +144,7 @@ def snapshot_json(assembled: DataFrame) -> DataFrame:
     @pandas_udf(T.StringType())
     def canonical(texts: pd.Series) -> pd.Series:
         def one(text: str) -> str:
-            doc = json.loads(text)
-            for flag in doc["meta"]["qa"]["flags"]:
-                extras = flag.pop("extras") or {}
-                flag.update({key: json.loads(value)["v"] for key, value in extras.items()})
-            return json.dumps(doc, sort_keys=True, indent=2, separators=(",", ": "), ensure_ascii=False) + "\n"
+            return json.dumps(json.loads(text), sort_keys=True, indent=2, separators=(",", ": "), ensure_ascii=False) + "\n"
 
         return texts.map(one)
 

@@ -181,11 +181,12 @@ def qa_note_flags(notes: DataFrame) -> DataFrame:
     return repaired.unionByName(missing)
 
 
+# ``teams`` is a list of team ids in one check and a number of teams in another.
 _EXTRAS = (
-    ("teams", "array<bigint>"), ("teams_affected", "bigint"), ("rows_affected", "bigint"),
+    ("teams", "variant"), ("teams_affected", "bigint"), ("rows_affected", "bigint"),
     ("league_off_rtg", "double"), ("league_def_rtg", "double"), ("worst_team_id", "bigint"),
     ("worst_absolute_points", "double"), ("worst_fraction", "double"), ("extra_rows", "bigint"),
-    ("repairs", "bigint"), ("teams_in_band", "bigint"),
+    ("repairs", "bigint"),
 )
 
 
@@ -214,7 +215,7 @@ def qa_flags_detailed(seasons: DataFrame, clean_team: DataFrame, teams: DataFram
         qa_positive_possessions(teams),
         qa_minutes_vs_games(stint_rows),
         qa_league_symmetry(league),
-        qa_points_reconcile(recon).withColumnRenamed("teams", "teams_in_band"),
+        qa_points_reconcile(recon),
         qa_duplicate_stints(stint_rows),
         qa_note_flags(notes),
     ]

@@ -82,7 +82,7 @@ class MonthlyFeed(Feed):
         month = F.last_day(F.col("game_date").cast("date"))
         counts = cleaning.player_drop_counts(
             self.spark, self.tables.player_box.withColumn("month", month), self._usable_schedule,
-            self.whole.clean_player.withColumn("month", month), self.season_list, by=("season", "month"))
+            self.season_list, by=("season", "month"))
         dated = self._at_each_date(counts, "month")
         return dated.groupBy("season", "table_name", "reason").agg(F.sum("rows").alias("rows"))
 

@@ -15,10 +15,24 @@ from collections.abc import Iterable
 from functools import cached_property
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtline.operators import cleaning, notes, publish, quality, ratings, reliability, stints, strength, validation
+from courtline.operators import (
+    cleaning,
+    forecasts,
+    gaps,
+    impact,
+    notes,
+    publish,
+    quality,
+    ratings,
+    reliability,
+    similarity,
+    stints,
+    strength,
+    validation,
+)
 from courtline.schemas import BROADCAST_THRESHOLD_BYTES
 from courtline.sources import scans
 from courtline.sources.audit import source_audit
@@ -139,14 +153,12 @@ class Feed:
     @cached_property
     def player_drops(self) -> DataFrame:
         return cleaning.player_drop_counts(self.spark, self.tables.player_box,
-                                           self._usable_schedule, self.clean_player,
-                                           self.season_list)
+                                           self._usable_schedule, self.season_list)
 
     @cached_property
     def team_drops(self) -> DataFrame:
         return cleaning.team_drop_counts(self.spark, self.tables.team_box,
-                                         self._usable_schedule, self.clean_team,
-                                         self.season_list)
+                                         self._usable_schedule, self.season_list)
 
     @cached_property
     def drop_counts(self) -> DataFrame:
@@ -160,6 +172,18 @@ class Feed:
     def rookies(self) -> DataFrame:
         return cleaning.rookie_athletes(self.core_scan)
 
+    @cached_property
+    def schedule_entries(self) -> DataFrame:
+        return gaps.schedule_entries(self.spark, self._of_seasons(self.tables.schedules))
+
+    @cached_property
+    def feed_gaps(self) -> DataFrame:
+        return gaps.feed_gaps(self.schedule_entries, self._of_seasons(self.tables.team_box),
+                              self._of_seasons(self.tables.player_box))
+
+    def _of_seasons(self, raw: DataFrame | None) -> DataFrame | None:
+        return None if raw is None else scans.season_filter(raw, self.season_list)
+
     # Validation -------------------------------------------------------------
 
     @cached_property
@@ -239,6 +263,13 @@ class Feed:
     def team_rating_history(self) -> DataFrame:
         return strength.team_rating_history(self.paired)
 
+    @cached_property
+    def game_forecasts(self) -> DataFrame:
+        return forecasts.game_forecasts(self.clean_team)
+
+    def playoff_odds(self, as_of: Column | None = None, places: int = 16) -> DataFrame:
+        return forecasts.playoff_odds(self.clean_team, self.schedule_entries, self.non_counting_games, as_of, places)
+
     @cached_property
     def team_box_totals(self) -> DataFrame:
         return ratings.team_box_totals(self.clean_team)
@@ -291,6 +322,13 @@ class Feed:
         constants = reliability.stabilization(ratings.rated_players(halves, self.team_context))
         return self._keep(reliability.shrunk_ratings(self.stint_ratings, constants, self.league_ratings))
 
+    @cached_property
+    def player_impact(self) -> DataFrame:
+        return impact.player_impact(self.paired, self.clean_player)
+
+    def similar_seasons(self, k: int = 5) -> DataFrame:
+        return similarity.similar_seasons(self._keep(similarity.season_profiles(self.clean_player), reliable=True), k)
+
     @cached_property
     def offense_detail(self) -> DataFrame:
         return ratings.player_offense_detail(self.rated_players)

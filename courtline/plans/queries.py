@@ -377,6 +377,28 @@ def live_standings(spark: SparkSession, folder: str) -> DataFrame:
     return standings.standings(spark, root)
 
 
+def feed_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    return _plain(spark, folder).feed_gaps
+
+
+def game_forecasts(spark: SparkSession, folder: str) -> DataFrame:
+    return _league(spark, folder).game_forecasts
+
+
+def playoff_odds(spark: SparkSession, folder: str) -> DataFrame:
+    """The first 16 places, seen from the end of January."""
+    return _league(spark, folder).playoff_odds()
+
+
+def player_impact(spark: SparkSession, folder: str) -> DataFrame:
+    return _league(spark, folder).player_impact
+
+
+def similar_seasons(spark: SparkSession, folder: str) -> DataFrame:
+    """Each season's five most alike seasons of other athletes."""
+    return _league(spark, folder).similar_seasons()
+
+
 def reference_sql() -> dict[str, str]:
     """DuckDB SQL stating what some queries return, keyed by query name.
 

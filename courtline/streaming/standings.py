@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from courtline.functions.columns import with_line_digest
 from courtline.operators.cleaning import counting_team_lines
 from courtline.sources.scans import typed
 
@@ -49,19 +50,9 @@ def _setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
             spark.conf.set(key, before)
 
 
-def _digest(lines: DataFrame) -> DataFrame:
-    """Digest of each whole line. Adding zero makes -0.0 equal 0.0, as it is when rows are compared."""
-    values = [
-        (F.col(f.name) + F.lit(0.0)).alias(f.name) if isinstance(f.dataType, (T.DoubleType, T.FloatType)) else F.col(f.name)
-        for f in lines.schema.fields
-    ]
-    text = F.to_json(F.struct(*values), {"ignoreNullFields": "false"})
-    return lines.withColumn("line_digest", F.unhex(F.sha2(text, 256)))
-
-
 def new_lines(spark: SparkSession, lines: DataFrame, schedules: DataFrame | None) -> DataFrame:
     """Each counting team line of the stream once, with what standings need of it."""
-    kept = _digest(counting_team_lines(spark, lines, schedules))
+    kept = with_line_digest(counting_team_lines(spark, lines, schedules))
     once = kept.select(
         "season", "game_id", "team_id", "line_digest", typed(kept, "game_date", T.DateType()),
         typed(kept, "team_score", T.LongType()), typed(kept, "opponent_team_score", T.LongType()),
