@@ -17,6 +17,7 @@ BATCH_BYTES = 8 << 20
 BROADCAST_KEYS = 1_000_000
 
 _shipped: set[str] = set()
+_kept: dict[str, object] = {}
 
 
 def ship_package(spark: SparkSession) -> None:
@@ -84,6 +85,21 @@ def small_enough(keys: DataFrame) -> DataFrame:
     return F.broadcast(keys) if keys.count() <= BROADCAST_KEYS else keys
 
 
+def start_task(kind: str) -> None:
+    """Free what tasks of another kind have left in this worker, which Spark uses again."""
+    if _kept.get("kind") != kind:
+        _kept.clear()
+        _kept["kind"] = kind
+        pa.default_memory_pool().release_unused()
+
+
+def remembered(name: str, make: Callable[[], object]) -> object:
+    """This worker's object of that name, made once and kept while tasks of the same kind follow each other."""
+    if name not in _kept:
+        _kept[name] = make()
+    return _kept[name]
+
+
 def map_batches(
     frame: DataFrame,
     rows: Callable[[Iterator[tuple]], Iterable[tuple]],
@@ -100,6 +116,7 @@ def map_batches(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark.sql.pandas.types import to_arrow_schema
 
+        start_task(rows.__qualname__)
         arrow = to_arrow_schema(spark_schema)
         incoming = (row for batch in batches for row in batch_rows(batch))
         held: list[tuple] = []

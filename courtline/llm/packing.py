@@ -19,15 +19,13 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from courtline.llm.common import map_batches, written
+from courtline.llm.common import map_batches, remembered, written
 
 #: Words whose ids a worker remembers; beyond it the memory starts anew.
 WORD_MEMORY = 800_000
 #: str.split() cuts at these, but they are no white space to the tokenizer.
 SEPARATORS = re.compile("[\x1c-\x1f]")
 
-_encoders: dict[int, WordEncoder] = {}
-
 
 class WordEncoder:
     """Ids of whole texts, put together from the ids of their words.
@@ -58,11 +56,8 @@ class WordEncoder:
 
 
 def word_encoder(definition: str) -> WordEncoder:
-    """This worker's encoder for a tokenizer definition, kept between tasks."""
-    key = zlib.crc32(definition.encode())
-    if key not in _encoders:
-        _encoders[key] = WordEncoder(definition)
-    return _encoders[key]
+    """This worker's encoder for a tokenizer definition, kept for the packing tasks that follow."""
+    return remembered(f"words {zlib.crc32(definition.encode())}", lambda: WordEncoder(definition))
 
 
 def token_pieces(
