@@ -6,7 +6,7 @@ the tables. All but the last return the columns of the documents table.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,22 +19,45 @@ from courtline.llm.shingle_join import without_near_copies
 from courtline.llm.toxicity import learn_lexicon, score_toxicity
 
 
+def set_aside(docs: DataFrame, used: Sequence[str]) -> DataFrame:
+    """The documents with numbered names for the columns a stage only carries, so that none clashes with its own."""
+    carried = (F.col(f"`{name}`").alias(f"carried_{i}") for i, name in enumerate(docs.columns) if name not in used)
+    return docs.select(*used, *carried)
+
+
+def put_back(kept: DataFrame, docs: DataFrame, used: Sequence[str]) -> DataFrame:
+    """The columns of ``docs`` under their own names, from rows that went through :func:`set_aside`."""
+    return kept.select(*(
+        F.col(name) if name in used else F.col(f"carried_{i}").alias(name) for i, name in enumerate(docs.columns)
+    ))
+
+
+def with_length(docs: DataFrame) -> DataFrame:
+    """``n_chars`` of the present texts."""
+    return docs.withColumn("n_chars", F.length("text").cast("long"))
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that are less likely toxic than not, by all labels."""
-    lexicon = learn_lexicon(docs, table(spark, sf_dir, "labels"))
-    return score_toxicity(docs, *lexicon).where("score < 0.5").select(*docs.columns)
+    used = "doc_id", "text"
+    plain = set_aside(docs, used)
+    lexicon = learn_lexicon(plain, table(spark, sf_dir, "labels"))
+    return put_back(score_toxicity(plain, *lexicon).where("score < 0.5"), docs, used)
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the quality rules, without their host's boilerplate lines."""
-    ruled = apply_line_rules(docs).withColumn("text", F.col("kept_text")).withColumn("n_chars", F.length("kept_text").cast("long"))
+    used = "doc_id", "text", "source"
+    plain = set_aside(docs, used)
+    ruled = apply_line_rules(plain).withColumn("text", F.col("kept_text"))
     # Written before it is filtered: Spark would otherwise compute the rules again inside the filter.
-    return written(ruled.select(*docs.columns, "kept")).where("kept").drop("kept")
+    return with_length(put_back(written(ruled.select(*plain.columns, "kept")).where("kept"), docs, used))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the smallest id of each group of near copies."""
-    return without_near_copies(docs, words=5, percent=80)
+    used = "doc_id", "text"
+    return put_back(without_near_copies(set_aside(docs, used), words=5, percent=80), docs, used)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -44,11 +67,13 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
         for *others, kept in rows:
             yield *others, kept.decode("utf-8", "ignore")  # a cut can fall inside a character
 
-    columns = [name for name in docs.columns if name not in ("text", "n_chars")]
-    schema = ", ".join(f"`{name}` {docs.schema[name].dataType.simpleString()}" for name in columns)
-    kept = without_repeats(docs, length=200, others=columns)
+    used = "doc_id", "text"
+    plain = set_aside(docs, used)
+    columns = [name for name in plain.columns if name != "text"]
+    schema = ", ".join(f"{name} {plain.schema[name].dataType.simpleString()}" for name in columns)
+    kept = without_repeats(plain, length=200, others=columns)
     texts = map_batches(kept.select(*columns, "kept"), decoded, f"{schema}, text string")
-    return texts.where("trim(text) <> ''").withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    return with_length(put_back(texts.where("trim(text) <> ''"), docs, used))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
