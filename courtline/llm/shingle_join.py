@@ -175,7 +175,7 @@ def components(links: DataFrame) -> DataFrame:
 def fine_counts(found: np.ndarray) -> bytes:
     """Counts of a set's hashes in about a third as many groups as it has members, 255 at most."""
     groups = max(GROUPS, 1 << (len(found) // 4).bit_length())
-    return np.minimum(np.bincount(found & np.uint32(groups - 1), minlength=groups), 255).astype(np.uint8).tobytes()
+    return np.minimum(np.bincount(found & (groups - 1), minlength=groups), 255).astype(np.uint8).tobytes()
 
 
 def most_shared(a: bytes, b: bytes) -> float:
@@ -276,14 +276,14 @@ def similar_rows(rows: DataFrame, words: int, percent: int, text_col: str = "tex
 
     def whole(rows: Iterator[tuple]) -> Iterator[tuple]:
         for doc_id, text in rows:
-            found = (shingles(text, words) >> np.uint64(32)).astype(np.uint32)
-            yield doc_id, len(found), fine_counts(found), found.view(np.int32)
+            found = shingles(text, words).view(np.int64)
+            yield doc_id, len(found), fine_counts(found), found
 
     def checked(pairs: DataFrame) -> DataFrame:
-        """The pairs that are similar by their whole sets, whose hashes are cut to 32 bits here."""
+        """The pairs that are similar by their whole sets."""
         ids = scratch.table(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct())
         chosen = texts.join(small_enough(ids), "id")
-        sets = scratch.table(map_batches(chosen, whole, "id long, n int, fine binary, set array<int>"))
+        sets = scratch.table(map_batches(chosen, whole, "id long, n int, fine binary, set array<long>"))
         return scratch.table(verified(pairs, sets, percent))
 
     near = tokens.where(F.col("place") < FIRST).join(counted, "token").where("id <> center")
