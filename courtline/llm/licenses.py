@@ -10,30 +10,77 @@ from __future__ import annotations
 import re
 from bisect import bisect_left
 from collections import Counter
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 from pyspark.sql import DataFrame
 
 from courtline.llm.common import map_batches
 
-#: Notices by SPDX identifier, as projects print them.
-TEMPLATES = {
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0",
-    "MIT": "Released under the MIT License",
-    "MIT-permission": (
+#: What all GNU headers say after naming their license.
+NO_WARRANTY = (
+    "This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the "
+    "implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE."
+)
+#: The two conditions and the disclaimer that the BSD licenses share.
+BSD_TERMS = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
+    "the following conditions are met:",
+    "1. Redistributions of source code must retain the above copyright notice, this list of conditions and the "
+    "following disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice, this list of "
+    "conditions and the following disclaimer in the documentation and/or other materials provided with the distribution.",
+    "THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS \"AS IS\" AND ANY EXPRESS OR IMPLIED "
+    "WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A "
+    "PARTICULAR PURPOSE ARE DISCLAIMED.",
+)
+#: SPDX identifiers and notices, as projects print them: whole texts, standard headers and single sentences.
+TEMPLATES = (
+    ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
+    ("Apache-2.0", (
+        "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in "
+        "compliance with the License. You may obtain a copy of the License at "
+        "http://www.apache.org/licenses/LICENSE-2.0 Unless required by applicable law or agreed to in writing, "
+        "software distributed under the License is distributed on an \"AS IS\" BASIS, WITHOUT WARRANTIES OR "
+        "CONDITIONS OF ANY KIND, either express or implied."
+    )),
+    ("MIT", "Released under the MIT License"),
+    ("MIT", (
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
         "associated documentation files (the \"Software\"), to deal in the Software without restriction"
+    )),
+    ("ISC", (
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
+        "hereby granted, provided that the above copyright notice and this permission notice appear in all copies."
+    )),
+    ("BSD-2-Clause", " ".join(BSD_TERMS)),
+    ("BSD-3-Clause", BSD_TERMS[0]),
+    ("BSD-3-Clause", " ".join((*BSD_TERMS[:2], (
+        "3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or "
+        "promote products derived from this software without specific prior written permission."
+    ), BSD_TERMS[2]))),
+    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3"),
+    *(
+        (name, (
+            "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
+            f"{title} as published by the Free Software Foundation, either version {version} of the License, or (at "
+            f"your option) any later version. {NO_WARRANTY} See the GNU {title} for more details."
+        ))
+        for name, title, version in (
+            ("GPL-2.0", "General Public License", "2"),
+            ("GPL-3.0", "General Public License", "3"),
+            ("LGPL-2.1", "Lesser General Public License", "2.1"),
+            ("LGPL-3.0", "Lesser General Public License", "3"),
+            ("AGPL-3.0", "Affero General Public License", "3"),
+        )
     ),
-    "GPL-3.0": "This work is licensed under the GNU General Public License, version 3",
-    "BSD-3-Clause": (
-        "Redistribution and use in source and binary forms, with or without modification, are permitted "
-        "provided that the following conditions are met"
-    ),
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0",
-    "CC-BY-4.0": "This work is licensed under a Creative Commons Attribution 4.0 International License",
-    "all-rights-reserved": "All rights reserved",
-}
+    ("MPL-2.0", (
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL "
+        "was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."
+    )),
+    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
+    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
+    ("all-rights-reserved", "All rights reserved"),
+)
 WORD = re.compile(r"[^\W_]+")
 
 
@@ -103,7 +150,7 @@ def notices(words: list[str], template: list[str], least: float) -> Iterator[tup
 
 def find_licenses(
     docs: DataFrame,
-    templates: Mapping[str, str] = TEMPLATES,
+    templates: Iterable[tuple[str, str]] = TEMPLATES,
     least_coverage: float = 0.8,
     id_col: str = "doc_id",
     text_col: str = "text",
@@ -112,19 +159,26 @@ def find_licenses(
 
     Words are runs of letters and digits, without regard to case, numbered from 0. Texts
     without a notice, empty and null ones give no row; repeated rows give theirs again.
-    Where notices of two licenses overlap, both are returned.
+    ``templates`` are names and texts; a name may have several. Where notices overlap, the one
+    with the most words aligned, less those of its template that are missing, is returned.
     """
-    split = {name: WORD.findall(text.lower()) for name, text in templates.items()}
+    split = [(name, WORD.findall(text.lower())) for name, text in templates]
 
     def scanned(rows: Iterator[tuple]) -> Iterator[tuple]:
         for doc_id, text in rows:
             words = WORD.findall((text or "").lower())
             distinct = set(words)
-            for name, template in split.items():
+            found = []
+            for name, template in split:
                 # Too few shared words bar the coverage, wherever they stand.
                 if template and sum(word in distinct for word in template) >= least_coverage * len(template):
                     for first, after, coverage in notices(words, template, least_coverage):
-                        yield doc_id, name, coverage, first, after - 1
+                        found.append(((1 - 2 * coverage) * len(template), name, coverage, first, after))
+            taken = np.zeros(len(words) if found else 0, bool)
+            for _, name, coverage, first, after in sorted(found):
+                if not taken[first:after].any():
+                    taken[first:after] = True
+                    yield doc_id, name, coverage, first, after - 1
 
     kind = docs.schema[id_col].dataType.simpleString()
     return map_batches(

@@ -14,8 +14,9 @@ pytest.importorskip("courtline.llm")
 
 from corpus_pipeline import drop_near_duplicates
 from courtline.llm.byte_bpe import SPLIT, ByteCoder, encode_and_decode, read_ranks
-from courtline.llm.language_model import score_texts
-from courtline.llm.licenses import aligned, find_licenses
+from courtline.llm import language_model
+from courtline.llm.language_model import context_sums, score_texts
+from courtline.llm.licenses import TEMPLATES, aligned, find_licenses
 from courtline.llm.line_quality import apply_line_rules
 from courtline.llm.neighbours import nearest_neighbours
 from courtline.llm.packing import plan_places, place_pieces, token_pieces
@@ -258,6 +259,14 @@ def test_alignment_increases_and_notices_are_found(spark):
     assert Counter((row.doc_id, row.license) for row in found) == {(1, "MIT"): 1, (4, "all-rights-reserved"): 2}
 
 
+def test_standard_headers_are_told_apart(spark):
+    # Made-up files around the notices that projects copy into them.
+    named = [(name, text) for name, text in TEMPLATES if len(text) > 150]
+    rows = [(i, "# made for a test\n# " + text.replace(", ", ",\n# ") + "\nimport os\n" + "x = 1\n" * 50) for i, (_, text) in enumerate(named)]
+    found = find_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert Counter((row.doc_id, row.license) for row in found) == Counter((i, name) for i, (name, _) in enumerate(named))
+
+
 def test_toxicity_is_learned_and_seen_through_disguises(spark, empty):
     # The insults and all texts are made up for this test.
     rng = random.Random(8)
@@ -280,3 +289,33 @@ def test_the_language_model_beats_word_frequencies(spark):
     assert all(scores[i].score > 0.7 * scores[i].base_score for i in range(40, 60))
     assert (scores[99].n_tokens, scores[98].n_tokens, scores[98].n_known) == (1, 2, 1)
     assert scores[0].train_tokens == 40 * 81
+
+
+def test_words_of_every_rank_are_scored_by_what_stands_before_them(spark, monkeypatch):
+    # Made-up words in pairs; only a few are trained together and held by workers, so that all ways of scoring take part.
+    from pyspark.sql import functions as F
+
+    monkeypatch.setattr(language_model, "HELD_WORDS", 2100)
+    rng = random.Random(14)
+    firsts = [f"w{k}" for k in range(2600)]
+    texts = [" ".join(f"{w} after{w}" for w in rng.choices(firsts, k=300)) for _ in range(60)]
+    words = sorted({word for text in texts for word in text.split()})
+    rows = [(-1 - i, text) for i, text in enumerate(texts)] + [(i, f"w7 {word}") for i, word in enumerate([*words, "unknown"])]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    scores = {row.doc_id: row for row in score_texts(table, F.col("doc_id") < 0).collect()}
+    assert len(scores) == len(rows) and scores[len(words)].n_known == 2
+    assert all(scores[i].n_known == 3 for i in range(len(words)))
+    assert all(scores[-1 - i].score > scores[-1 - i].base_score for i in range(60))
+
+
+def test_context_sums_do_not_depend_on_how_rows_are_cut(monkeypatch):
+    rng = np.random.default_rng(15)
+    even = rng.normal(size=(50, 4)).astype("f4")
+    rows = sorted((b"%d" % rng.integers(9), rng.integers(0, 50, rng.integers(1, 6)).astype("<u2").tobytes()) for _ in range(40))
+    for size in (1, 2, 7, 100):
+        monkeypatch.setattr(language_model, "BLOCK", size)
+        found = {w: (n, total) for part in context_sums(iter(rows), even) for w, n, total in zip(*part, strict=True)}
+        assert list(found) == sorted({word for word, _ in rows})
+        for word, (n, total) in found.items():
+            before = np.frombuffer(b"".join(row for name, row in rows if name == word), "<u2")
+            assert n == len(before) and np.allclose(total, even[before].sum(axis=0), atol=1e-4)
