@@ -10,6 +10,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+#: The two halves of a line's hash.
+LINE_HASH = ("line_hash_a", "line_hash_b")
+
 
 def _exact(field: T.StructField) -> Column:
     """The column in a form whose JSON text is equal only for equal values. Adding zero makes -0.0 equal 0.0."""
@@ -27,6 +30,16 @@ def with_line_digest(lines: DataFrame) -> DataFrame:
     return lines.withColumn("line_digest", F.unhex(F.sha2(text, 256)))
 
 
+def with_line_hash(lines: DataFrame) -> DataFrame:
+    """Adds the columns of ``LINE_HASH``, 128 bits that only exact repeats of the whole line share.
+
+    Far cheaper than ``with_line_digest``, as no value is written out as text. Hashing skips
+    nulls, so which columns are null is hashed as well.
+    """
+    values = [*map(_exact, lines.schema.fields), *(F.col(name).isNull() for name in lines.columns)]
+    return lines.withColumns({name: F.xxhash64(F.lit(name), *values) for name in LINE_HASH})
+
+
 def sum0(column: str | Column) -> Column:
     """Sum that gives 0 rather than null when every value is missing."""
     return F.coalesce(F.sum(column), F.lit(0.0))

@@ -15,7 +15,10 @@ keeping a shuffled join when it is large. Only then are rows shuffled to remove
 exact repeats; player rows are hash-partitioned by (season, athlete_id) and
 team rows by (season, game_id), which are the keys of the stint window and
 of the opponent pairing, so those later operators need no further exchange.
-Drop counts read the raw table once: they shuffle a 32-byte digest of each row
+Player rows are compared by a 128-bit hash of the whole raw row, so only the
+columns that a query uses are shuffled, and one sort, which can spill, both
+finds the repeats and puts games in the order that the stint window needs.
+Drop counts read the raw table once: they shuffle the hash of each row
 with its drop reason, and never the row itself.
 """
 
@@ -23,11 +26,11 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from courtline.functions.columns import with_line_digest
+from courtline.functions.columns import LINE_HASH, with_line_hash
 from courtline.schemas import (
     NON_COUNTING_TYPE_IDS,
     PLAYER_BOX_FIELDS,
@@ -168,6 +171,14 @@ def _team_projection(df: DataFrame) -> DataFrame:
     })
 
 
+def _each_once(lines: DataFrame) -> DataFrame:
+    """One row of each distinct line, told by its hash, sorted as athletes play their games."""
+    game = [name for name in ("game_date", "game_id", "team_id") if name in lines.columns]
+    line = Window.partitionBy("season", "athlete_id", *game, *LINE_HASH)
+    copy = F.row_number().over(line.orderBy(LINE_HASH[0]))
+    return lines.withColumn("__copy", copy).where(F.col("__copy") == 1).drop("__copy", *LINE_HASH)
+
+
 def clean_player_box(spark: SparkSession, raw_player: DataFrame, schedules: DataFrame | None,
                      seasons: Iterable[int] | None = None) -> DataFrame:
     """Regular-season player lines of real teams with an athlete id, each distinct row once.
@@ -179,9 +190,8 @@ def clean_player_box(spark: SparkSession, raw_player: DataFrame, schedules: Data
     """
     excluded = non_counting_games(spark, schedules, seasons) if schedules is not None else None
     rows = _prepared(raw_player, seasons, athlete=True)
-    kept = _keep(rows, _player_keeps(), excluded)
-    kept = kept.repartition("season", "athlete_id").dropDuplicates()
-    return _player_projection(kept)
+    kept = with_line_hash(_keep(rows, _player_keeps(), excluded))
+    return _player_projection(_each_once(kept.repartition("season", "athlete_id")))
 
 
 def counting_team_lines(spark: SparkSession, raw_team: DataFrame, schedules: DataFrame | None,
@@ -214,14 +224,14 @@ def _first_reason(rules) -> Column:
 def _tallies(rows: DataFrame, rules, excluded: DataFrame | None,
              table_name: str, by: tuple[str, ...] = ("season",)) -> DataFrame:
     """Counts every row once: copies beyond the first as repeated, the first under its reason."""
-    rows = with_line_digest(rows)
+    rows = with_line_hash(rows)
     if excluded is None:
         flag = F.lit(False)
     else:
         rows = rows.join(excluded.withColumn("__non_counting", F.lit(True)), ["season", "game_id"], "left")
         flag = F.coalesce(F.col("__non_counting"), F.lit(False))
     reasons = (
-        rows.groupBy(*by, "line_digest", _first_reason(rules(flag)).alias("reason"))
+        rows.groupBy(*by, *LINE_HASH, _first_reason(rules(flag)).alias("reason"))
         .agg(F.count(F.lit(1)).alias("copies"))
         .groupBy(*by, "reason")
         .agg(F.count(F.lit(1)).alias("lines"), F.sum("copies").alias("copies"))

@@ -177,25 +177,32 @@ _PLAYER_SUMS = {
 }
 
 
-def player_totals(played_rows: DataFrame, keys: list[str]) -> DataFrame:
-    """Season totals of played rows per ``keys`` (which include season, athlete and team).
+def game_line_totals(played_rows: DataFrame, keys: list[str], *more: Column) -> DataFrame:
+    """Totals of played rows per ``keys``, and any further aggregates.
 
     Name, position and jersey are the first non-null values in game order;
-    ``gp`` counts distinct games; every sum of only missing values is 0.
-    Rows with a null key are left out.
+    ``gp`` counts distinct games; every sum of only missing values is 0. The
+    games are counted in a set, bounded by one athlete's season, as a distinct
+    count would group every row once more by its game.
     """
-    rows = played_rows.where("played")
-    for k in keys:
-        rows = rows.where(F.col(k).isNotNull())
-    return rows.groupBy(*keys).agg(
+    return played_rows.groupBy(*keys).agg(
         first_by_game("athlete_display_name").alias("name"),
         first_by_game("athlete_position_abbreviation").alias("position"),
         first_by_game("athlete_jersey").alias("jersey"),
-        F.count_distinct("game_id").cast("long").alias("gp"),
+        F.size(F.collect_set("game_id")).cast("long").alias("gp"),
         *[sum0(src).alias(short) for short, src in _PLAYER_SUMS.items()],
+        *more,
     )
 
 
+def player_totals(played_rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Season totals of played rows per ``keys`` (which include season, athlete and team).
+
+    Rows with a null key are left out.
+    """
+    return game_line_totals(played_rows.where("played"), keys).dropna(subset=keys)
+
+
 def _staged(df: DataFrame, levels: list[list[tuple[str, Column]]]) -> DataFrame:
     """Adds each level of terms with one projection."""
     for level in levels:
