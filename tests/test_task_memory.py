@@ -43,6 +43,12 @@ def test_player_totals_group_each_line_once(feed):
     assert "opponent_team_score" not in plan
 
 
+def test_games_with_stint_are_sorted_once_for_repeats_and_stints(feed):
+    plan = _after_shuffle(feed.games_with_stint)
+    assert plan.count("Sort [") == 1
+    assert "athlete_display_name" not in plan and "HashAggregate" not in plan
+
+
 def test_only_whole_repeats_count_once(spark):
     line = player_row(1, 10, 1, steals=2.0, blocks=None)
     rows = [
