@@ -49,6 +49,10 @@ def test_games_with_stint_are_sorted_once_for_repeats_and_stints(feed):
     assert "athlete_display_name" not in plan and "HashAggregate" not in plan
 
 
+def test_team_minutes_shuffle_no_names(feed):
+    assert "athlete_display_name" not in _after_shuffle(feed.team_minutes)
+
+
 def test_only_whole_repeats_count_once(spark):
     line = player_row(1, 10, 1, steals=2.0, blocks=None)
     rows = [
