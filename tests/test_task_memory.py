@@ -53,6 +53,10 @@ def test_team_minutes_shuffle_no_names(feed):
     assert "athlete_display_name" not in _after_shuffle(feed.team_minutes)
 
 
+def test_clean_lines_are_compared_by_hash(feed):
+    assert "HashAggregate" not in _after_shuffle(feed.clean_player)
+
+
 def test_only_whole_repeats_count_once(spark):
     line = player_row(1, 10, 1, steals=2.0, blocks=None)
     rows = [
