@@ -92,7 +92,8 @@ def _totals_until(spark: SparkSession, root: str, batch: int | None = None) -> D
 def write_totals(new: DataFrame, batch: int, root: str) -> None:
     """Add the new lines of one batch to the totals before it, as one small file."""
     totals = _added(_totals_until(new.sparkSession, root, batch).unionByName(team_results(new)))
-    totals.coalesce(1).write.mode("overwrite").parquet(f"{root}/{TOTALS}/batch={batch}")
+    # A shuffle, as coalesce(1) would also run the whole aggregation in the one task that writes.
+    totals.repartition(1).write.mode("overwrite").parquet(f"{root}/{TOTALS}/batch={batch}")
 
 
 def follow_standings(

@@ -66,3 +66,21 @@ def test_only_whole_repeats_count_once(spark):
     clean = Feed(spark, tables(spark, players=rows, schedule=[])).clean_player.collect()
     assert sorted(((r.steals, r.blocks, r.turnovers, r.fouls) for r in clean), key=str) == sorted(
         [(2.0, None, 1.0, 2.0), (2.0, None, None, 2.0), (None, 2.0, 1.0, 2.0), (2.0, None, 1.0, 0.0)], key=str)
+
+
+def test_standings_are_added_up_by_many_tasks_and_written_by_one(spark, out_dir):
+    context = spark.sparkContext
+    lines = frame(spark, [team_row(1, 1, 2), team_row(1, 2, 1)], TEAM_SCHEMA)
+    # Streams run without adaptive execution.
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    context.setJobGroup("standings", "totals of one batch")
+    try:
+        write_totals(lines, 0, out_dir)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    tracker = context.statusTracker()
+    stages = {s for job in tracker.getJobIdsForGroup("standings") for s in tracker.getJobInfo(job).stageIds}
+    tasks = [tracker.getStageInfo(s).numTasks for s in sorted(stages)]
+    assert tasks[-1] == 1 and tasks[-2] == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert spark.read.parquet(f"{out_dir}/standings").count() == 2
