@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtline.functions.columns import id_text
+from courtline.operators.ratings import game_line_totals
 
 GAME_ORDER = ("game_date", "game_id", "team_id")
 
@@ -58,20 +59,22 @@ def stint_boundary_rows(sequenced: DataFrame) -> DataFrame:
     )
 
 
-def player_stints(sequenced: DataFrame, rookies: DataFrame) -> DataFrame:
-    """One row per (season, stint_id) with its bounds, games and label.
+def stint_totals(sequenced: DataFrame) -> DataFrame:
+    """Each stint's bounds and the totals of its games, from one pass over the sequenced rows."""
+    return game_line_totals(
+        sequenced, ["season", "athlete_id", "team_id", "stint_sequence", "stint_id"],
+        F.min("game_date").alias("start_date"), F.max("game_date").alias("end_date"))
+
+
+def player_stints(totals: DataFrame, rookies: DataFrame) -> DataFrame:
+    """One row per (season, stint_id) of ``stint_totals`` with its bounds, games and label.
 
     First match wins: a sequence above 1 is a team change inferred from the
     game log; an athlete drafted the year before is a rookie debut; anything
     else started with the season.
     """
-    spans = sequenced.groupBy("season", "athlete_id", "team_id", "stint_sequence", "stint_id").agg(
-        F.min("game_date").alias("start_date"),
-        F.max("game_date").alias("end_date"),
-        F.count_distinct("game_id").alias("gp"),
-    )
     rookie_flags = rookies.select("season", "athlete_id", F.lit(True).alias("is_rookie"))
-    labelled = spans.join(rookie_flags, ["season", "athlete_id"], "left")
+    labelled = totals.join(rookie_flags, ["season", "athlete_id"], "left")
 
     def label(i: int):
         return (
@@ -82,7 +85,7 @@ def player_stints(sequenced: DataFrame, rookies: DataFrame) -> DataFrame:
 
     return labelled.select(
         "season", "stint_id", "athlete_id", "team_id", "stint_sequence",
-        "start_date", "end_date", F.col("gp").cast("long").alias("gp"),
+        "start_date", "end_date", "gp",
         label(0).alias("acquisition_type"), label(1).alias("boundary_source"),
     )
 

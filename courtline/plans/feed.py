@@ -217,9 +217,13 @@ class Feed:
     def stint_boundaries(self) -> DataFrame:
         return stints.stint_boundary_rows(self.sequenced)
 
+    @cached_property
+    def stint_totals(self) -> DataFrame:
+        return self._keep(stints.stint_totals(self.sequenced))
+
     @cached_property
     def stints(self) -> DataFrame:
-        return self._keep(stints.player_stints(self.sequenced, self.rookies), reliable=True)
+        return self._keep(stints.player_stints(self.stint_totals, self.rookies), reliable=True)
 
     @cached_property
     def games_with_stint(self) -> DataFrame:
@@ -308,7 +312,8 @@ class Feed:
 
     @cached_property
     def rated_stints(self) -> DataFrame:
-        totals = ratings.player_totals(self.sequenced, ["season", "athlete_id", "team_id", "stint_id"])
+        keys = ["season", "athlete_id", "team_id", "stint_id"]
+        totals = self.stint_totals.drop("stint_sequence", "start_date", "end_date").dropna(subset=keys)
         return ratings.rated_players(totals, self.team_context)
 
     @cached_property

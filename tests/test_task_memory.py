@@ -57,6 +57,11 @@ def test_clean_lines_are_compared_by_hash(feed):
     assert "HashAggregate" not in _after_shuffle(feed.clean_player)
 
 
+def test_stints_and_their_totals_come_from_one_pass(feed):
+    plan = _after_shuffle(feed.stints)
+    assert "points" not in plan and " HashAggregate" not in plan
+
+
 def test_only_whole_repeats_count_once(spark):
     line = player_row(1, 10, 1, steals=2.0, blocks=None)
     rows = [
