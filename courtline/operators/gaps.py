@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from courtline.functions.columns import sorted_names, with_line_digest
+from courtline.functions.columns import LINE_HASH, sorted_names, with_line_hash
 from courtline.sources.scans import nan_free, typed
 
 FINAL = "STATUS_FINAL"
@@ -50,10 +50,10 @@ def feed_gaps(entries: DataFrame, raw_team: DataFrame, raw_player: DataFrame) ->
     team_lines = raw_team.select(
         *key, typed(raw_team, "team_score", T.LongType()), F.lit(True).alias("team_line"), F.lit(True).alias("expected"))
 
-    players = with_line_digest(nan_free(raw_player))
+    players = with_line_hash(nan_free(raw_player))
     player_lines = (
-        players.select(*key, "line_digest", typed(players, "points", T.DoubleType()), c("minutes").isNotNull().alias("player_line"))
-        .dropDuplicates([*key, "line_digest"])
+        players.select(*key, *LINE_HASH, typed(players, "points", T.DoubleType()), c("minutes").isNotNull().alias("player_line"))
+        .dropDuplicates([*key, *LINE_HASH])
         .select(*key, F.when(c("player_line"), c("points")).alias("points"), "player_line", F.lit(True).alias("expected"))
     )
 

@@ -73,6 +73,10 @@ def test_only_whole_repeats_count_once(spark):
         [(2.0, None, 1.0, 2.0), (2.0, None, None, 2.0), (None, 2.0, 1.0, 2.0), (2.0, None, 1.0, 0.0)], key=str)
 
 
+def test_gaps_compare_lines_without_writing_them_as_text(feed):
+    assert "sha2(" not in _plan(feed.feed_gaps)
+
+
 def test_standings_are_added_up_by_many_tasks_and_written_by_one(spark, out_dir):
     context = spark.sparkContext
     lines = frame(spark, [team_row(1, 1, 2), team_row(1, 2, 1)], TEAM_SCHEMA)
