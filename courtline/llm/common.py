@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 import tempfile
 import uuid
 import zipfile
@@ -90,7 +91,15 @@ def start_task(kind: str) -> None:
     if _kept.get("kind") != kind:
         _kept.clear()
         _kept["kind"] = kind
-        pa.default_memory_pool().release_unused()
+        return_memory()
+
+
+def return_memory() -> None:
+    """Hand memory that is free in this worker back to the system, for the executor beside it."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only glibc has it
+    if trim:
+        trim(0)
 
 
 def remembered(name: str, make: Callable[[], object]) -> object:
@@ -130,6 +139,8 @@ def map_batches(
                 held, size = [], 0
         if held:
             yield as_batch(held, arrow)
+        del held
+        return_memory()
 
     return frame.mapInArrow(run, spark_schema)
 

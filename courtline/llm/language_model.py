@@ -134,6 +134,16 @@ def context_ids(words: list[bytes], ids: np.ndarray) -> np.ndarray:
     return np.concatenate((before[-1:], before[:-1]))
 
 
+def packed_counts(counts: np.ndarray) -> bytes:
+    """Counts in few bytes: most are 0, and Spark hands thousands of such rows to a worker at once."""
+    return zlib.compress(counts.astype("<u8").tobytes(), 1)
+
+
+def unpacked_counts(row: bytes) -> np.ndarray:
+    """The counts that :func:`packed_counts` got."""
+    return np.frombuffer(zlib.decompress(row), "<u8")
+
+
 def score_texts(docs: DataFrame, is_training: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Log10 probabilities of all texts, learned from the rows where ``is_training`` holds.
 
@@ -193,20 +203,20 @@ def score_texts(docs: DataFrame, is_training: Column, id_col: str = "doc_id", te
         yield from ((None, word, np.array(found, "<u2").tobytes()) for word, found in before.items())
         for context, row in enumerate(pairs.reshape(-1, OUTCOMES)):
             if row.any():
-                yield context, None, row.astype("<u8").tobytes()
+                yield context, None, packed_counts(row)
 
     def summed(rows: Iterator[tuple]) -> Iterator[tuple]:
         for context, group in groupby(rows, key=itemgetter(0)):
             sums = np.zeros(OUTCOMES, "<u8")
             for _, row in group:
-                sums += np.frombuffer(row, "<u8")
-            yield context, sums.tobytes()
+                sums += unpacked_counts(row)
+            yield context, packed_counts(sums)
 
     seen = scratch.table(map_batches(training, gathered, "context int, word binary, row binary"))
     by_context = seen.where("word is null").select("context", "row").repartition("context").sortWithinPartitions("context")
     pairs = np.zeros((OUTCOMES + ENDINGS, OUTCOMES), np.uint64)
     for row in map_batches(by_context, summed, "context int, row binary").collect():
-        pairs[row.context] = np.frombuffer(row.row, "<u8")
+        pairs[row.context] = unpacked_counts(row.row)
     likely_outcomes, contexts = train(pairs)
     model = spark.sparkContext.broadcast(likely_outcomes)
     even = spark.sparkContext.broadcast(even_contexts(contexts, pairs[:, -1].astype(float)))

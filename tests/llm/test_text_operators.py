@@ -15,13 +15,20 @@ pytest.importorskip("courtline.llm")
 from corpus_pipeline import drop_near_duplicates
 from courtline.llm.byte_bpe import SPLIT, ByteCoder, encode_and_decode, read_ranks
 from courtline.llm import language_model
-from courtline.llm.language_model import context_sums, score_texts
+from courtline.llm.language_model import context_sums, packed_counts, score_texts, unpacked_counts
 from courtline.llm.licenses import TEMPLATES, aligned, find_licenses
 from courtline.llm.line_quality import apply_line_rules
 from courtline.llm.neighbours import nearest_neighbours
 from courtline.llm.packing import plan_places, place_pieces, token_pieces
 from courtline.llm.repeats import repeated_starts, without_repeats
-from courtline.llm.shingle_join import as_points, fine_counts, group_counts, most_shared, similar_documents, similar_points
+from courtline.llm.shingle_join import (
+    as_points,
+    fine_counts,
+    group_counts,
+    most_shared,
+    similar_documents,
+    similar_points,
+)
 from courtline.llm.toxicity import Lexicon, learn_lexicon, score_toxicity
 from courtline.llm.unigram_counts import UnigramTrie, count_tokens, read_pieces
 
@@ -319,3 +326,10 @@ def test_context_sums_do_not_depend_on_how_rows_are_cut(monkeypatch):
         for word, (n, total) in found.items():
             before = np.frombuffer(b"".join(row for name, row in rows if name == word), "<u2")
             assert n == len(before) and np.allclose(total, even[before].sum(axis=0), atol=1e-4)
+
+
+def test_counts_of_contexts_travel_in_few_bytes():
+    counts = np.zeros(2048, np.uint64)
+    counts[[3, 700, 2047]] = 1, 2**40, 7
+    assert np.array_equal(unpacked_counts(packed_counts(counts)), counts)
+    assert len(packed_counts(counts)) < 200
