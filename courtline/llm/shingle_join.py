@@ -8,8 +8,9 @@ minima bounds the overlap of two documents, or of all documents below two nodes.
 surviving pairs meet the same bound over finer groups, and what is left is verified on
 the whole sets.
 
-Large families of near copies would make all their pairs survive. So links to one
-shared neighbour are verified first, and later only pairs from different families count.
+Large families of near copies would make all their pairs survive. So documents that
+share two neighbouring ones of their smallest shingles are linked to the first of them
+and verified before all others, and later only pairs from different families count.
 """
 
 from __future__ import annotations
@@ -32,8 +33,8 @@ GROUPS = 32
 FINE_GROUPS = 128
 #: Documents in a leaf of the R-tree.
 LEAF = 32
-#: Smallest shingles per document that tell which ones are frequent, and how many of them find families.
-SMALLEST, FIRST = 16, 4
+#: Smallest shingles per document that tell which ones are frequent, and how many of them find families, each with the next.
+SMALLEST, FIRST = 16, 8
 #: Pairs and groups of documents that a task remembers, so as not to compare them again.
 REMEMBERED = 200_000
 #: A shingle among the smallest of more than this share of all documents comes last in the order.
@@ -246,6 +247,19 @@ def with_row_keys(docs: DataFrame) -> DataFrame:
     return docs.withColumn(ROW, F.monotonically_increasing_id())
 
 
+def first_pairs(classes: DataFrame) -> DataFrame:
+    """Pairs ``(a, b)`` of documents that are likely similar, at most ``FIRST`` for each ``a``.
+
+    One shingle is often common to unlike texts, two neighbouring ones of the smallest
+    hardly ever. All documents that share such two pair with the one of the smallest id.
+    """
+    two = F.transform(F.slice("smallest", 1, FIRST), lambda token, at: F.xxhash64(token, F.get("smallest", at + 1)))
+    keys = classes.select("id", F.explode(two).alias("key"))
+    centers = keys.groupBy("key").agg(F.min("id").alias("center"), F.count("*").alias("n")).where("n > 1")
+    near = keys.join(centers, "key").where("id <> center")
+    return near.select(F.col("id").alias("a"), F.col("center").alias("b")).distinct()
+
+
 def similar_rows(rows: DataFrame, words: int, percent: int, text_col: str = "text") -> DataFrame:
     """Per row: its key, ``n_shingles``, and ``component``, the smallest key that it reaches over links.
 
@@ -267,11 +281,10 @@ def similar_rows(rows: DataFrame, words: int, percent: int, text_col: str = "tex
     classes = scratch.table(
         all_docs.where("n > 0").groupBy("class").agg(F.min("id").alias("id"), F.first("smallest").alias("smallest"))
     )
-    tokens = classes.select("id", F.posexplode("smallest").alias("place", "token"))
-    counted = scratch.table(tokens.groupBy("token").agg(F.count("*").alias("n"), F.min("id").alias("center")).where("n > 1"))
+    tokens = classes.select(F.explode("smallest").alias("token"))
     # Each document has few of these, so few of them can pass a fixed share of all documents.
     limit = max(20, int(FREQUENT * classes.count()))
-    frequent = counted.where(F.col("n") > limit).select("token").collect()
+    frequent = tokens.groupBy("token").agg(F.count("*").alias("n")).where(F.col("n") > limit).select("token").collect()
     common = rows.sparkSession.sparkContext.broadcast(np.array([row.token for row in frequent], np.int64))
 
     def whole(rows: Iterator[tuple]) -> Iterator[tuple]:
@@ -286,8 +299,7 @@ def similar_rows(rows: DataFrame, words: int, percent: int, text_col: str = "tex
         sets = scratch.table(map_batches(chosen, whole, "id long, n int, fine binary, set array<long>"))
         return scratch.table(verified(pairs, sets, percent))
 
-    near = tokens.where(F.col("place") < FIRST).join(counted, "token").where("id <> center")
-    links = checked(scratch.table(near.select(F.col("id").alias("a"), F.col("center").alias("b")).distinct()))
+    links = checked(scratch.table(first_pairs(classes)))
     family = components(links)
 
     def ordered(rows: Iterator[tuple]) -> Iterator[tuple]:

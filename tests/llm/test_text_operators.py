@@ -24,6 +24,7 @@ from courtline.llm.repeats import repeated_starts, without_repeats
 from courtline.llm.shingle_join import (
     as_points,
     fine_counts,
+    first_pairs,
     group_counts,
     most_shared,
     similar_documents,
@@ -186,6 +187,12 @@ def test_rows_with_repeated_or_missing_ids_keep_their_own_links(spark):
     assert Counter(kept) == Counter([rows[i] for i in (2, 3, 4, 6, 7, 8)])
 
 
+def test_one_common_shingle_does_not_hide_a_family(spark):
+    rows = [(0, [1, 50, 60, 70]), (1, [3, 51, 61, 71]), *((i, [1, 2, 3, 4 + i]) for i in range(5, 9)), (9, [8])]
+    classes = spark.createDataFrame(rows, "id long, smallest array<long>")
+    assert sorted(map(tuple, first_pairs(classes).collect())) == [(6, 5), (7, 5), (8, 5)]
+
+
 def test_fine_counts_never_understate_what_sets_share():
     rng = np.random.default_rng(9)
     for size in (1, 30, 900, 5000):
