@@ -144,12 +144,13 @@ def _keep(rows: DataFrame, keeps, excluded: DataFrame | None) -> DataFrame:
 _PLAYER_KEY_ORDER = ("season", "game_id", "game_date", "team_id", "opponent_team_id")
 
 
-def _player_projection(df: DataFrame) -> DataFrame:
+def _player_projection(df: DataFrame, *more: str) -> DataFrame:
     fields = {f[0]: f for f in PLAYER_BOX_FIELDS if f[0] != "season_type"}
     order = list(_PLAYER_KEY_ORDER) + [n for n in fields if n not in _PLAYER_KEY_ORDER]
     return df.select(
         *[typed(df, n, fields[n][1]) for n in order],
         F.col("minutes").isNotNull().alias("played"),
+        *more,
     )
 
 
@@ -180,18 +181,21 @@ def _each_once(lines: DataFrame) -> DataFrame:
 
 
 def clean_player_box(spark: SparkSession, raw_player: DataFrame, schedules: DataFrame | None,
-                     seasons: Iterable[int] | None = None) -> DataFrame:
+                     seasons: Iterable[int] | None = None, only: Column | None = None) -> DataFrame:
     """Regular-season player lines of real teams with an athlete id, each distinct row once.
 
     Without a usable schedule every game is kept. The opponent is not
     checked, so a real team's players in an exhibition stay. ``played`` is
     true when minutes are present, 0 included; ``did_not_play`` is ignored.
-    The result is hash-partitioned by (season, athlete_id).
+    ``only`` is a condition on the clean columns; other lines are left out
+    before any is shuffled. The result is hash-partitioned by (season, athlete_id).
     """
     excluded = non_counting_games(spark, schedules, seasons) if schedules is not None else None
     rows = _prepared(raw_player, seasons, athlete=True)
     kept = with_line_hash(_keep(rows, _player_keeps(), excluded))
-    return _player_projection(_each_once(kept.repartition("season", "athlete_id")))
+    lines = _player_projection(kept, *LINE_HASH)
+    wanted = lines if only is None else lines.where(only)
+    return _each_once(wanted.repartition("season", "athlete_id"))
 
 
 def counting_team_lines(spark: SparkSession, raw_team: DataFrame, schedules: DataFrame | None,

@@ -48,7 +48,7 @@ def intervention_notes(
     excluded_games: DataFrame,
     schedule_usable: bool,
     repairs: DataFrame,
-    clean_player: DataFrame,
+    player_lines: DataFrame,
     clean_team: DataFrame,
     stints: DataFrame,
     rookies: DataFrame,
@@ -59,6 +59,7 @@ def intervention_notes(
 
     ``player_drops`` are the player rows of the drop counts; the four
     ``dropped_`` notes and ``dropped_repeated_rows`` count player rows only.
+    ``player_lines`` holds numbers of clean player rows as ``lines``.
     """
     parts = []
     drops = seasons.join(player_drops, "season", "left")
@@ -75,7 +76,7 @@ def intervention_notes(
     n_repairs = _per_season(seasons, repairs, "n", F.count(F.lit(1)))
     parts.append(_note(n_repairs, 20, "normalize", "repaired_underreported_total_turnovers", F.col("n")))
 
-    validated = _per_season(seasons, clean_player, "p", F.count(F.lit(1))).join(
+    validated = _per_season(seasons, player_lines, "p", F.sum("lines")).join(
         _per_season(seasons, clean_team, "t", F.count(F.lit(1))), "season")
     parts.append(_note(validated, 30, "validate", "rows_validated", F.col("p") + F.col("t")))
 

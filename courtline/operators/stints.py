@@ -59,11 +59,25 @@ def stint_boundary_rows(sequenced: DataFrame) -> DataFrame:
     )
 
 
-def stint_totals(sequenced: DataFrame) -> DataFrame:
-    """Each stint's bounds and the totals of its games, from one pass over the sequenced rows."""
-    return game_line_totals(
-        sequenced, ["season", "athlete_id", "team_id", "stint_sequence", "stint_id"],
-        F.min("game_date").alias("start_date"), F.max("game_date").alias("end_date"))
+def line_totals(clean_player: DataFrame) -> DataFrame:
+    """Every clean player row, added up in one pass: each stint's bounds, totals and number of ``lines``.
+
+    An athlete's unplayed rows for a team are one more row without a stint, so
+    that counts and team minutes need no second pass over the rows.
+    """
+    sequence = F.when(F.col("played"), F.col("stint_sequence"))
+    totals = game_line_totals(
+        _sequenced(clean_player).withColumn("stint_sequence", sequence),
+        ["season", "athlete_id", "team_id", "stint_sequence"],
+        F.min("game_date").alias("start_date"), F.max("game_date").alias("end_date"),
+        F.count(F.lit(1)).alias("lines"))
+    return totals.withColumn("stint_id", F.when(
+        F.col("stint_sequence").isNotNull(), id_text("athlete_id", "team_id", "stint_sequence")))
+
+
+def stint_totals(lines: DataFrame) -> DataFrame:
+    """The stints among ``line_totals``, with their bounds and the totals of their games."""
+    return lines.where(F.col("stint_id").isNotNull()).drop("lines")
 
 
 def player_stints(totals: DataFrame, rookies: DataFrame) -> DataFrame:
@@ -102,14 +116,14 @@ def player_games_with_stint(clean_player: DataFrame) -> DataFrame:
     )
 
 
-def multi_stint_players(clean_player: DataFrame, stints: DataFrame) -> DataFrame:
+def multi_stint_players(lines: DataFrame, stints: DataFrame) -> DataFrame:
     """Per season with clean player rows: stints, and athletes with more than one."""
     per_athlete = stints.groupBy("season", "athlete_id").agg(F.count(F.lit(1)).alias("n"))
     per_season = per_athlete.groupBy("season").agg(
         F.sum("n").alias("stints"),
         F.count_if(F.col("n") > 1).alias("athletes"),
     )
-    seasons = clean_player.select("season").distinct()
+    seasons = lines.select("season").distinct()
     return seasons.join(per_season, "season", "left").select(
         "season",
         F.coalesce("stints", F.lit(0)).cast("long").alias("stints"),

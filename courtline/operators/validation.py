@@ -135,9 +135,12 @@ def validation_first_failures(player_bad: DataFrame, team_bad: DataFrame) -> Dat
     )
 
 
-def validation_report(seasons: DataFrame, clean_player: DataFrame, clean_team: DataFrame,
+def validation_report(seasons: DataFrame, player_lines: DataFrame, clean_team: DataFrame,
                       player_bad: DataFrame, team_bad: DataFrame) -> DataFrame:
-    """Per season: passed, rows validated, bad row counts and the first failures."""
+    """Per season: passed, rows validated, bad row counts and the first failures.
+
+    ``player_lines`` holds numbers of clean player rows as ``lines``.
+    """
     def count_by_season(df: DataFrame, name: str) -> DataFrame:
         return df.groupBy("season").agg(F.count(F.lit(1)).alias(name))
 
@@ -153,9 +156,9 @@ def validation_report(seasons: DataFrame, clean_player: DataFrame, clean_team: D
         r["athlete_display_name"].alias("athlete_display_name"),
         r["violations"].alias("violations"),
     ))
-    out = seasons
-    for df, name in ((clean_player, "player_rows"), (clean_team, "team_rows"),
-                     (player_bad, "bad_player_rows"), (team_bad, "bad_team_rows")):
+    player_rows = player_lines.groupBy("season").agg(F.sum("lines").alias("player_rows"))
+    out = seasons.join(player_rows, "season", "left")
+    for df, name in ((clean_team, "team_rows"), (player_bad, "bad_player_rows"), (team_bad, "bad_team_rows")):
         out = out.join(count_by_season(df, name), "season", "left")
     out = out.join(first, "season", "left")
 

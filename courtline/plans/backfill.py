@@ -70,7 +70,11 @@ class MonthlyFeed(Feed):
 
     @cached_property
     def clean_player(self) -> DataFrame:
-        return self._keep(self._at_each_date(self.whole.clean_player, "game_date"))
+        return self._at_each_date(self.whole.clean_player, "game_date")
+
+    @cached_property
+    def player_violations(self) -> DataFrame:
+        return self._at_each_date(self.whole.player_violations, "game_date")
 
     @cached_property
     def clean_team(self) -> DataFrame:

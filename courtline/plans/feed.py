@@ -3,8 +3,8 @@
 ``Feed`` wires the operators together for the requested seasons. Each
 attribute is a lazily built DataFrame, so asking for ``team_ratings`` plans
 only what team ratings need, and frames used by several outputs (the clean
-box scores, the opponent pairing, the stint sequence, the rated stints) are
-built once. With ``persist=True`` those shared frames are persisted, or
+team lines, the totals of player lines, the opponent pairing, the rated stints)
+are built once. With ``persist=True`` those shared frames are persisted, or
 checkpointed to the session's checkpoint folder, so a job that runs several
 actions computes them once and the rows it checks are the rows it writes.
 """
@@ -18,6 +18,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from courtline.functions.columns import any_broken
 from courtline.operators import (
     cleaning,
     forecasts,
@@ -48,12 +49,17 @@ def tune_session(spark: SparkSession) -> None:
     stays on, so joins and partition counts are re-planned from run-time sizes;
     a join side is broadcast only when its measured size is under the
     threshold, so small key sets and team context are broadcast and anything
-    larger keeps a shuffled join.
+    larger keeps a shuffled join. Persisted frames are re-planned too, or each
+    reader of a small one would start a task for every shuffle partition.
+    Aggregations that collect games keep more groups before they sort their
+    rows once more; a task's groups hold no more games than it has rows.
     """
     spark.conf.set("spark.sql.constraintPropagation.enabled", "false")
     spark.conf.set("spark.sql.adaptive.enabled", "true")
     spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
     spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", str(BROADCAST_THRESHOLD_BYTES))
+    spark.conf.set("spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", "true")
+    spark.conf.set("spark.sql.objectHashAggregate.sortBased.fallbackThreshold", "4096")
 
 
 def checkpoint_dir(spark: SparkSession) -> str | None:
@@ -138,8 +144,9 @@ class Feed:
 
     @cached_property
     def clean_player(self) -> DataFrame:
-        return self._keep(cleaning.clean_player_box(
-            self.spark, self.tables.player_box, self._usable_schedule, self.season_list))
+        # Never persisted: it is by far the largest frame. What outputs share of it is in ``line_totals``.
+        return cleaning.clean_player_box(
+            self.spark, self.tables.player_box, self._usable_schedule, self.season_list)
 
     @cached_property
     def clean_team(self) -> DataFrame:
@@ -188,7 +195,10 @@ class Feed:
 
     @cached_property
     def player_violations(self) -> DataFrame:
-        return validation.player_row_violations(self.clean_player)
+        suspects = cleaning.clean_player_box(
+            self.spark, self.tables.player_box, self._usable_schedule, self.season_list,
+            only=any_broken(validation.player_rules()))
+        return self._keep(validation.player_row_violations(suspects))
 
     @cached_property
     def team_violations(self) -> DataFrame:
@@ -200,7 +210,7 @@ class Feed:
 
     @cached_property
     def validation_report(self) -> DataFrame:
-        return validation.validation_report(self.seasons, self.clean_player, self.clean_team,
+        return validation.validation_report(self.seasons, self.line_totals, self.clean_team,
                                             self.player_violations, self.team_violations)
 
     def schema_check(self) -> DataFrame:
@@ -217,9 +227,13 @@ class Feed:
     def stint_boundaries(self) -> DataFrame:
         return stints.stint_boundary_rows(self.sequenced)
 
+    @cached_property
+    def line_totals(self) -> DataFrame:
+        return self._keep(stints.line_totals(self.clean_player))
+
     @cached_property
     def stint_totals(self) -> DataFrame:
-        return self._keep(stints.stint_totals(self.sequenced))
+        return stints.stint_totals(self.line_totals)
 
     @cached_property
     def stints(self) -> DataFrame:
@@ -231,7 +245,7 @@ class Feed:
 
     @cached_property
     def multi_stint_players(self) -> DataFrame:
-        return stints.multi_stint_players(self.clean_player, self.stints)
+        return stints.multi_stint_players(self.line_totals, self.stints)
 
     @cached_property
     def acquisition_counts(self) -> DataFrame:
@@ -288,7 +302,8 @@ class Feed:
 
     @cached_property
     def team_context(self) -> DataFrame:
-        return self._keep(ratings.team_context(self.team_box_totals, self.team_minutes,
+        minutes = ratings.team_minutes(self.line_totals.withColumnRenamed("mp", "minutes"))
+        return self._keep(ratings.team_context(self.team_box_totals, minutes,
                                                self.opponent_totals, self.team_ratings),
                           reliable=True)
 
@@ -356,7 +371,7 @@ class Feed:
     def notes(self) -> DataFrame:
         return self._keep(notes.intervention_notes(
             self.seasons, self.player_drops, self.non_counting_games, self.schedule_usable,
-            self.turnover_repairs, self.clean_player, self.clean_team, self.stints,
+            self.turnover_repairs, self.line_totals, self.clean_team, self.stints,
             self.rookies, self.team_ratings, self.stint_ratings,
         ), reliable=True)
 

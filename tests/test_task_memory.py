@@ -62,6 +62,34 @@ def test_stints_and_their_totals_come_from_one_pass(feed):
     assert "points" not in plan and " HashAggregate" not in plan
 
 
+def test_player_lines_are_added_up_once_and_never_cached(spark):
+    rows = [player_row(1, 10, 1), player_row(1, 10, 1), player_row(2, 10, 1, n=1),
+            player_row(3, 10, 2, n=2, minutes=None), player_row(3, 11, 3, minutes=None)]
+    feed = Feed(spark, tables(spark, players=rows, schedule=[], core=[]), persist=True)
+    try:
+        totals = sorted((r.athlete_id, r.team_id, r.stint_sequence or 0, r.gp, r.lines) for r in feed.line_totals.collect())
+        assert totals == [(10, 1, 1, 2, 2), (10, 2, 0, 1, 1), (11, 3, 0, 1, 1)]
+        assert [(r.stint_id, r.gp) for r in feed.stint_totals.collect()] == [("10-1-1", 2)]
+        assert not feed.clean_player.is_cached and feed.line_totals.is_cached
+    finally:
+        feed.release()
+
+
+def test_only_lines_that_break_a_rule_are_shuffled_to_list_them(feed):
+    _, _, below = _plan(feed.player_violations).partition("REPARTITION_BY_COL")
+    assert any("Filter" in line and "free_throws_attempted" in line for line in below.splitlines())
+
+
+def test_small_cached_frames_are_read_by_few_tasks(spark):
+    teams = [team_row(1, 1, 2), team_row(1, 2, 1)]
+    feed = Feed(spark, tables(spark, players=[], teams=teams, schedule=[], core=[]), persist=True)
+    try:
+        assert feed.clean_team.count() == 2
+        assert feed.clean_team.rdd.getNumPartitions() < int(spark.conf.get("spark.sql.shuffle.partitions"))
+    finally:
+        feed.release()
+
+
 def test_only_whole_repeats_count_once(spark):
     line = player_row(1, 10, 1, steals=2.0, blocks=None)
     rows = [
