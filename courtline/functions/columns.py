@@ -52,7 +52,7 @@ def first_by_game(column: str) -> Column:
     tie, so the pick never depends on how rows were partitioned.
     """
     c = F.col(column)
-    return F.min_by(c, F.when(c.isNotNull(), F.struct("game_date", "game_id", c)))
+    return F.min(F.when(c.isNotNull(), F.struct("game_date", "game_id", c.alias("value"))))["value"]
 
 
 def published(column: str | Column, places: int = 6) -> Column:

@@ -154,7 +154,7 @@ def _player_projection(df: DataFrame, *more: str) -> DataFrame:
     )
 
 
-def _team_projection(df: DataFrame) -> DataFrame:
+def _team_projection(df: DataFrame, *more: str) -> DataFrame:
     def prefixed(name: str) -> Column:
         c = typed(df, name, T.StringType())
         return F.when(F.length(c) > 0, F.concat(F.lit("#"), c)).alias(name)
@@ -165,17 +165,16 @@ def _team_projection(df: DataFrame) -> DataFrame:
             continue
         cols.append(prefixed(f[0]) if f[0] in ("team_color", "team_alternate_color")
                     else typed(df, f[0], f[1]))
-    out = df.select(*cols)
+    out = df.select(*cols, *more)
     return out.withColumns({
         "possession_turnovers": F.greatest("total_turnovers", "turnovers"),
         "turnovers_repaired": F.coalesce(F.col("total_turnovers") < F.col("turnovers"), F.lit(False)),
     })
 
 
-def _each_once(lines: DataFrame) -> DataFrame:
-    """One row of each distinct line, told by its hash, sorted as athletes play their games."""
-    game = [name for name in ("game_date", "game_id", "team_id") if name in lines.columns]
-    line = Window.partitionBy("season", "athlete_id", *game, *LINE_HASH)
+def _each_once(lines: DataFrame, *keys: str) -> DataFrame:
+    """One row of each distinct line, told by its hash, sorted by ``keys``."""
+    line = Window.partitionBy(*keys, *LINE_HASH)
     copy = F.row_number().over(line.orderBy(LINE_HASH[0]))
     return lines.withColumn("__copy", copy).where(F.col("__copy") == 1).drop("__copy", *LINE_HASH)
 
@@ -195,7 +194,22 @@ def clean_player_box(spark: SparkSession, raw_player: DataFrame, schedules: Data
     kept = with_line_hash(_keep(rows, _player_keeps(), excluded))
     lines = _player_projection(kept, *LINE_HASH)
     wanted = lines if only is None else lines.where(only)
-    return _each_once(wanted.repartition("season", "athlete_id"))
+    # Sorted as athletes play their games.
+    return _each_once(wanted.repartition("season", "athlete_id"), "season", "athlete_id", "game_date", "game_id", "team_id")
+
+
+def marked_player_lines(spark: SparkSession, raw_player: DataFrame, schedules: DataFrame | None,
+                        seasons: Iterable[int] | None = None) -> DataFrame:
+    """Every raw player line, repeats included, with the ``reason`` it is dropped for; null if it stays.
+
+    Columns and partitioning are those of ``clean_player_box``, and the line's hash.
+    Lines without an athlete get a negative id of their game, so that they do not all meet in one place.
+    """
+    excluded = non_counting_games(spark, schedules, seasons) if schedules is not None else None
+    rows, flag = _flagged(with_line_hash(_prepared(raw_player, seasons, athlete=True)), excluded)
+    marked = rows.withColumn("reason", _first_reason(_player_rules(flag)))
+    keyed = marked.withColumn("athlete_id", F.coalesce("athlete_id", -1 - F.col("game_id")))
+    return _player_projection(keyed, *LINE_HASH, "reason").repartition("season", "athlete_id")
 
 
 def counting_team_lines(spark: SparkSession, raw_team: DataFrame, schedules: DataFrame | None,
@@ -214,8 +228,9 @@ def clean_team_box(spark: SparkSession, raw_team: DataFrame, schedules: DataFram
     colours as given, turning null or empty colours into null. Originals are
     kept. The result is hash-partitioned by (season, game_id).
     """
-    kept = counting_team_lines(spark, raw_team, schedules, seasons)
-    return _team_projection(kept.repartition("season", "game_id").dropDuplicates())
+    kept = with_line_hash(counting_team_lines(spark, raw_team, schedules, seasons))
+    lines = _team_projection(kept, *LINE_HASH).repartition("season", "game_id")
+    return _each_once(lines, "season", "game_id")
 
 
 def _first_reason(rules) -> Column:
@@ -225,15 +240,18 @@ def _first_reason(rules) -> Column:
     return reason
 
 
+def _flagged(rows: DataFrame, excluded: DataFrame | None) -> tuple[DataFrame, Column]:
+    """The rows, and a column that is true for those of non-counting games."""
+    if excluded is None:
+        return rows, F.lit(False)
+    joined = rows.join(excluded.withColumn("__non_counting", F.lit(True)), ["season", "game_id"], "left")
+    return joined, F.coalesce(F.col("__non_counting"), F.lit(False))
+
+
 def _tallies(rows: DataFrame, rules, excluded: DataFrame | None,
              table_name: str, by: tuple[str, ...] = ("season",)) -> DataFrame:
     """Counts every row once: copies beyond the first as repeated, the first under its reason."""
-    rows = with_line_hash(rows)
-    if excluded is None:
-        flag = F.lit(False)
-    else:
-        rows = rows.join(excluded.withColumn("__non_counting", F.lit(True)), ["season", "game_id"], "left")
-        flag = F.coalesce(F.col("__non_counting"), F.lit(False))
+    rows, flag = _flagged(with_line_hash(rows), excluded)
     reasons = (
         rows.groupBy(*by, *LINE_HASH, _first_reason(rules(flag)).alias("reason"))
         .agg(F.count(F.lit(1)).alias("copies"))
@@ -262,6 +280,12 @@ def player_drop_counts(spark: SparkSession, raw_player: DataFrame, schedules: Da
     return _tallies(rows, _player_rules, excluded, "player_box", by)
 
 
+def tallied_player_drops(tally: DataFrame) -> DataFrame:
+    """The rows of ``player_drop_counts`` per season, from numbers of ``lines`` by drop ``reason``."""
+    dropped = tally.where(F.col("reason").isNotNull())
+    return dropped.groupBy("season", F.lit("player_box").alias("table_name"), "reason").agg(F.sum("lines").alias("rows"))
+
+
 def team_drop_counts(spark: SparkSession, raw_team: DataFrame, schedules: DataFrame | None,
                      seasons: Iterable[int] | None = None) -> DataFrame:
     """Raw team rows removed by each rule, per season: (season, table_name, reason, rows)."""

@@ -82,14 +82,15 @@ def team_ratings(paired: DataFrame) -> DataFrame:
     """Offensive, defensive and net rating and pace per team and season.
 
     Names and colours are the first non-null values in game order; ``gp``
-    counts distinct games; ``opp_pts`` sums the row's own opponent score.
+    counts distinct games, in a set that one team's season bounds; ``opp_pts``
+    sums the row's own opponent score.
     """
     totals = paired.groupBy("season", "team_id").agg(
         first_by_game("team_display_name").alias("name"),
         first_by_game("team_abbreviation").alias("abbr"),
         first_by_game("team_color").alias("primary_color"),
         first_by_game("team_alternate_color").alias("secondary_color"),
-        F.count_distinct("game_id").cast("long").alias("gp"),
+        F.size(F.collect_set("game_id")).cast("long").alias("gp"),
         sum0(F.col("team_score").cast("double")).alias("pts"),
         sum0(F.col("opponent_team_score").cast("double")).alias("opp_pts"),
         sum0("poss").alias("poss"),

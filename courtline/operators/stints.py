@@ -14,10 +14,10 @@ that contain (season, athlete_id) and reuse the same partitioning.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from courtline.functions.columns import id_text
+from courtline.functions.columns import LINE_HASH, id_text
 from courtline.operators.ratings import game_line_totals
 
 GAME_ORDER = ("game_date", "game_id", "team_id")
@@ -28,15 +28,18 @@ ROOKIE_DEBUT = ("rookie_debut", "draft_data")
 SEASON_START = ("season_start", "season_start")
 
 
-def _sequenced(rows: DataFrame) -> DataFrame:
-    """Rows with their stint sequence and id; unplayed rows neither start nor split a stint."""
-    w = Window.partitionBy("season", "athlete_id").orderBy(*GAME_ORDER)
+def _sequenced(rows: DataFrame, order: tuple[str, ...] = GAME_ORDER, **more: Column) -> DataFrame:
+    """Rows with their stint sequence and id; unplayed rows neither start nor split a stint.
+
+    ``order`` starts with the game order. ``more`` are columns to add in the same pass.
+    """
+    w = Window.partitionBy("season", "athlete_id").orderBy(*order)
     played_team = F.when(F.col("played"), F.col("team_id"))
     previous = F.last(played_team, ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, -1))
     starts = F.col("played") & ~F.coalesce(previous == F.col("team_id"), F.lit(False))
     running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
-        rows.withColumn("is_new_stint", starts)
+        rows.withColumns({"is_new_stint": starts, **more})
         .withColumn("stint_sequence", F.sum(F.col("is_new_stint").cast("long")).over(running))
         .withColumn("stint_id", id_text("athlete_id", "team_id", "stint_sequence"))
     )
@@ -65,16 +68,40 @@ def line_totals(clean_player: DataFrame) -> DataFrame:
     An athlete's unplayed rows for a team are one more row without a stint, so
     that counts and team minutes need no second pass over the rows.
     """
+    return _stint_lines(_sequenced(clean_player))
+
+
+def _stint_lines(sequenced: DataFrame, *keys: str) -> DataFrame:
     sequence = F.when(F.col("played"), F.col("stint_sequence"))
     totals = game_line_totals(
-        _sequenced(clean_player).withColumn("stint_sequence", sequence),
-        ["season", "athlete_id", "team_id", "stint_sequence"],
+        sequenced.withColumn("stint_sequence", sequence),
+        ["season", "athlete_id", "team_id", "stint_sequence", *keys],
         F.min("game_date").alias("start_date"), F.max("game_date").alias("end_date"),
         F.count(F.lit(1)).alias("lines"))
     return totals.withColumn("stint_id", F.when(
         F.col("stint_sequence").isNotNull(), id_text("athlete_id", "team_id", "stint_sequence")))
 
 
+def line_tally(marked: DataFrame) -> DataFrame:
+    """``marked_player_lines`` added up in one pass: ``line_totals``, and beside them dropped lines by ``reason``.
+
+    Equal lines of an athlete follow each other, so a repeat is told by the line before
+    it. A repeat has its line's team, so it starts no stint.
+    """
+    order = (*GAME_ORDER, *LINE_HASH)
+    w = Window.partitionBy("season", "athlete_id").orderBy(*order)
+    first, second = (F.lag(half).over(w) == F.col(half) for half in LINE_HASH)
+    kept = marked.withColumn("played", F.col("played") & F.col("reason").isNull())
+    rows = _sequenced(kept, order, repeated=F.coalesce(first & second, F.lit(False)))
+    reason = F.when(F.col("repeated"), F.lit("repeated")).otherwise(F.col("reason"))
+    return _stint_lines(rows.withColumn("reason", reason), "reason")
+
+
+def clean_line_totals(tally: DataFrame) -> DataFrame:
+    """The ``line_totals`` among a ``line_tally``."""
+    return tally.where(F.col("reason").isNull()).drop("reason")
+
+
 def stint_totals(lines: DataFrame) -> DataFrame:
     """The stints among ``line_totals``, with their bounds and the totals of their games."""
     return lines.where(F.col("stint_id").isNotNull()).drop("lines")

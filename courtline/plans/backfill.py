@@ -16,7 +16,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtline.operators import cleaning, publish
+from courtline.operators import cleaning, publish, stints
 from courtline.plans.feed import Feed, season_counts
 from courtline.plans.ingest import run_log_lines
 from courtline.sources import sinks
@@ -72,6 +72,10 @@ class MonthlyFeed(Feed):
     def clean_player(self) -> DataFrame:
         return self._at_each_date(self.whole.clean_player, "game_date")
 
+    @cached_property
+    def line_totals(self) -> DataFrame:
+        return self._keep(stints.line_totals(self.clean_player))
+
     @cached_property
     def player_violations(self) -> DataFrame:
         return self._at_each_date(self.whole.player_violations, "game_date")

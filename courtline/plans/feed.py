@@ -159,6 +159,8 @@ class Feed:
 
     @cached_property
     def player_drops(self) -> DataFrame:
+        if self.persist:
+            return cleaning.tallied_player_drops(self.line_tally)
         return cleaning.player_drop_counts(self.spark, self.tables.player_box,
                                            self._usable_schedule, self.season_list)
 
@@ -227,9 +229,17 @@ class Feed:
     def stint_boundaries(self) -> DataFrame:
         return stints.stint_boundary_rows(self.sequenced)
 
+    @cached_property
+    def line_tally(self) -> DataFrame:
+        """Totals of all raw player lines, dropped ones too, so that one pass serves stints and drop counts."""
+        return self._keep(stints.line_tally(cleaning.marked_player_lines(
+            self.spark, self.tables.player_box, self._usable_schedule, self.season_list)))
+
     @cached_property
     def line_totals(self) -> DataFrame:
-        return self._keep(stints.line_totals(self.clean_player))
+        if self.persist:
+            return self._keep(stints.clean_line_totals(self.line_tally))
+        return stints.line_totals(self.clean_player)
 
     @cached_property
     def stint_totals(self) -> DataFrame:

@@ -75,6 +75,27 @@ def test_player_lines_are_added_up_once_and_never_cached(spark):
         feed.release()
 
 
+def test_one_pass_over_player_lines_gives_stints_and_drop_counts(spark):
+    rows = [
+        player_row(1, 10, 1), player_row(1, 10, 1), player_row(2, 10, 2, n=1), player_row(2, 10, 2, n=1, points=12.0),
+        player_row(3, 10, 1, n=2), player_row(4, 10, 1, n=3, season_type=1), player_row(4, 10, 1, n=3, season_type=1),
+        player_row(5, 10, 700001, n=4), player_row(6, None, 1, n=5), player_row(6, None, 1, n=5), player_row(7, None, 1, n=6),
+        player_row(9, 10, 3, n=7), player_row(10, 10, 1, n=8, minutes=None),
+    ]
+    schedule = [dict(id=9, season=2026, season_type=2, type_id=4, notes_headline=None)]
+    raw = tables(spark, players=rows, schedule=schedule, core=[])
+    kept, plain = Feed(spark, raw, persist=True), Feed(spark, raw)
+    try:
+        drops = {r.reason: r.rows for r in kept.player_drops.collect()}
+        assert drops == {"repeated": 3, "non_regular_season": 1, "exhibition_team": 1, "null_athlete_id": 2, "non_counting_game": 1}
+        assert drops == {r.reason: r.rows for r in plain.player_drops.collect()}
+        totals = [sorted(map(tuple, feed.line_totals.collect()), key=str) for feed in (kept, plain)]
+        assert totals[0] == totals[1] and len(totals[0]) == 4
+        assert "InMemoryTableScan" in _plan(kept.player_drops)
+    finally:
+        kept.release()
+
+
 def test_only_lines_that_break_a_rule_are_shuffled_to_list_them(feed):
     _, _, below = _plan(feed.player_violations).partition("REPARTITION_BY_COL")
     assert any("Filter" in line and "free_throws_attempted" in line for line in below.splitlines())
